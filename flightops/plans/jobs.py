@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightops.functions.timecalc import TimeLike
-from flightops.operators import fleet, revenue
+from flightops.operators import crew, customers, employees, fleet, maintenance, revenue, schedule
 from flightops.sources.tables import read_tables
 
 # The extract is a snapshot taken at this moment; reports default to it.
 SNAPSHOT_AS_OF = "2025-06-01 00:00:00"
+# Default time range of the window reports: one week.
+WINDOW_START = "2024-03-01 00:00:00"
+WINDOW_END = "2024-03-08 00:00:00"
 
 
 def fleet_status(spark: SparkSession, path: str, as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
@@ -78,3 +81,160 @@ def top_routes_by_revenue(spark: SparkSession, path: str, as_of: TimeLike = SNAP
 def passenger_counts_by_day(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return revenue.passenger_counts_by_day(t["tickets"], t["flights"])
+
+
+def customer_reservations(spark: SparkSession, path: str,
+                          customer_id: int | None = None) -> DataFrame:
+    t = read_tables(spark, path)
+    return customers.customer_reservations(t["bookings"], t["tickets"], t["flights"],
+                                           t["aircraft"], t["airports"], customer_id)
+
+
+def flight_manifest(spark: SparkSession, path: str, flight_number: int | None = None) -> DataFrame:
+    t = read_tables(spark, path)
+    return customers.flight_manifest(t["tickets"], flight_number)
+
+
+def customer_activity(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return customers.customer_activity(t["account_holders"], t["bookings"], t["tickets"])
+
+
+def shared_email_accounts(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return customers.shared_email_accounts(t["account_holders"])
+
+
+def inactive_account_holders(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return customers.inactive_account_holders(t["account_holders"], t["bookings"], t["tickets"])
+
+
+def empty_reservations(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return customers.empty_reservations(t["bookings"], t["tickets"])
+
+
+def reservation_summary(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return customers.reservation_summary(t["bookings"], t["tickets"], t["flights"])
+
+
+def crew_assignments(spark: SparkSession, path: str, crew_id: int | None = None) -> DataFrame:
+    t = read_tables(spark, path)
+    return crew.crew_assignments(t["crew_duties"], t["flights"], crew_id)
+
+
+def crew_monthly_flight_minutes(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return crew.crew_monthly_flight_minutes(t["crew_duties"], t["flights"])
+
+
+def pilot_hours_by_aircraft_type(spark: SparkSession, path: str,
+                                 as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
+    t = read_tables(spark, path)
+    return crew.pilot_hours_by_aircraft_type(t["crew_duties"], t["flights"], t["aircraft"], as_of)
+
+
+def crew_schedule_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return crew.crew_schedule_conflicts(t["crew_duties"], t["flights"])
+
+
+def flight_duration(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return schedule.flight_duration(t["flights"])
+
+
+def flight_status_board(spark: SparkSession, path: str,
+                        as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
+    t = read_tables(spark, path)
+    return schedule.flight_status_board(t["flights"], as_of)
+
+
+def airport_daily_traffic(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return schedule.airport_daily_traffic(t["flights"])
+
+
+def plane_monthly_utilization(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return schedule.plane_monthly_utilization(t["flights"], t["aircraft"])
+
+
+def overlapping_plane_flights(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return schedule.overlapping_plane_flights(t["flights"])
+
+
+def plane_location_breaks(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return schedule.plane_location_breaks(t["flights"])
+
+
+def connection_opportunities(spark: SparkSession, path: str, min_connect_minutes: int = 45,
+                             max_connect_minutes: int = 360) -> DataFrame:
+    t = read_tables(spark, path)
+    return schedule.connection_opportunities(t["flights"], min_connect_minutes,
+                                             max_connect_minutes)
+
+
+def busiest_airports(spark: SparkSession, path: str, t1: TimeLike = WINDOW_START,
+                     t2: TimeLike = WINDOW_END, k: int = 10) -> DataFrame:
+    t = read_tables(spark, path)
+    return schedule.busiest_airports(t["flights"], t["airports"], t1, t2, k)
+
+
+def order_unit_price(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return maintenance.order_unit_price(t["parts_orders"])
+
+
+def service_request_turnaround(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return maintenance.service_request_turnaround(t["service_requests"])
+
+
+def maintenance_backlog_by_level(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return maintenance.maintenance_backlog_by_level(t["service_requests"], t["mechanics"])
+
+
+def repair_costs_by_month(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return maintenance.repair_costs_by_month(t["service_requests"], t["parts_orders"])
+
+
+def parts_spend_by_vendor(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return maintenance.parts_spend_by_vendor(t["parts_orders"])
+
+
+def parts_spend_by_part(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return maintenance.parts_spend_by_part(t["parts_orders"], t["stock_parts"])
+
+
+def vendor_unit_price_spread(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return maintenance.vendor_unit_price_spread(t["parts_orders"])
+
+
+def request_parts_cost(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return maintenance.request_parts_cost(t["service_requests"], t["parts_orders"])
+
+
+def mechanics_by_home_airport(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return employees.mechanics_by_home_airport(t["mechanics"], t["employee_changes"])
+
+
+def employee_tenure(spark: SparkSession, path: str, as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
+    t = read_tables(spark, path)
+    return employees.employee_tenure(t["employee_changes"], as_of)
+
+
+def employee_history(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return employees.employee_history(t["employee_changes"])
