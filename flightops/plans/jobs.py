@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightops.functions.timecalc import TimeLike
-from flightops.operators import crew, customers, employees, fleet, maintenance, revenue, schedule
+from flightops.operators import (approx, crew, customers, employees, fleet, levels, maintenance,
+                                 network, revenue, schedule)
 from flightops.sources.tables import read_tables
 
 # The extract is a snapshot taken at this moment; reports default to it.
@@ -238,3 +239,51 @@ def employee_tenure(spark: SparkSession, path: str, as_of: TimeLike = SNAPSHOT_A
 def employee_history(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return employees.employee_history(t["employee_changes"])
+
+
+def airport_points(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return network.airport_points(t["airports"])
+
+
+def airport_distance_matrix(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return network.airport_distance_matrix(t["airports"])
+
+
+def nearest_airports(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
+    t = read_tables(spark, path)
+    return network.nearest_airports(t["airports"], k)
+
+
+def airport_min_hops(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return network.airport_min_hops(t["flights"])
+
+
+def route_network_components(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return network.route_network_components(t["airports"], t["flights"])
+
+
+def earliest_arrival_times(spark: SparkSession, path: str, source: str | None = None,
+                           t0: TimeLike = SNAPSHOT_AS_OF, min_connect_minutes: int = 30) -> DataFrame:
+    """Without ``source``, journeys start at the airport with the most departures."""
+    t = read_tables(spark, path)
+    src = source if source is not None else network.busiest_airport(t["flights"])
+    return network.earliest_arrival_times(t["flights"], src or "", t0, min_connect_minutes)
+
+
+def route_fare_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return approx.route_fare_quantiles(t["tickets"], t["flights"])
+
+
+def approx_customers_per_route(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return approx.approx_customers_per_route(t["tickets"], t["flights"], t["bookings"])
+
+
+def predict_request_level(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return levels.predict_request_level(t["service_requests"])
