@@ -152,3 +152,11 @@ FROM ({_CURRENT}) c
 WHERE upper(rtrim(job_code)) = 'M'
   AND employee_id NOT IN (SELECT employee_id FROM mechanics)
 """
+
+SYNC_MAINTENANCE_WORKERS_SQL = """
+SELECT employee_id, maintenance_level FROM mechanics
+UNION ALL
+SELECT DISTINCT employee_id, CAST(1 AS SMALLINT) FROM employee_changes
+WHERE upper(rtrim(job_code)) = 'M'
+  AND employee_id NOT IN (SELECT employee_id FROM mechanics)
+"""
