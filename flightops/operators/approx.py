@@ -10,8 +10,9 @@ from flightops.schema import MONEY
 
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Log2 of the number of buckets of the distinct-count sketch: about 0.8%
+# relative standard error, and exact while a group is small.
+SKETCH_LG_K = 14
 
 
 def _route_tickets(tickets: DataFrame, flights: DataFrame) -> DataFrame:
@@ -35,10 +36,14 @@ def route_fare_quantiles(tickets: DataFrame, flights: DataFrame) -> DataFrame:
 def approx_customers_per_route(tickets: DataFrame, flights: DataFrame,
                                bookings: DataFrame) -> DataFrame:
     """Exact count of reserved ticket rows and estimated distinct booking
-    customers per route (HyperLogLog++ sketch)."""
+    customers per route.
+
+    A mergeable HyperLogLog sketch per route is built map-side and merged
+    after the shuffle; it counts small groups exactly.
+    """
     books = bookings.select("reservation_id", "customer_id")
     rows = _route_tickets(tickets, flights).join(books, "reservation_id")
-    est = F.approx_count_distinct("customer_id", DISTINCT_RSD)
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_LG_K))
     return (rows.groupBy("origin", "destination")
             .agg(F.count(F.lit(1)).alias("reserved_tickets"), est.alias("est"))
             .select("origin", "destination", "reserved_tickets",

@@ -1,22 +1,23 @@
 """Predicting the maintenance level a service request needs.
 
-A multinomial naive Bayes model over the words of the description and the
-priority, trained with Spark ML on requests with a valid level.  Training and
-scoring are distributed; the model is a small table of per-level word
-weights.
+A multinomial logistic regression over the words of the description and the
+priority, trained with Spark ML on requests with a valid level.  Training
+(L-BFGS over tree aggregates) and scoring are distributed; the model is a
+small matrix of per-level word weights.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame, functions as F
 
 from flightops.schema import LEVEL_RANGE
 
 FEATURE_BUCKETS = 1 << 16
-SMOOTHING = 1.0
+REGULARISATION = 0.01
+ITERATIONS = 100
 
 
 def _features_text() -> Column:
@@ -33,9 +34,9 @@ def is_holdout(request_number: str = "request_number") -> Column:
 def predict_request_level(service_requests: DataFrame) -> DataFrame:
     """Predicted maintenance level (1-5) of every request.
 
-    Trains on requests with a level in range that are not held out.  Naive
-    Bayes fits in one pass with no random start, so the same input gives the
-    same predictions.
+    Trains on requests with a level in range that are not held out.  The
+    optimiser starts from zero weights with no random draw, so the same input
+    and settings give the same predictions.
     """
     lo, hi = LEVEL_RANGE
     prepared = service_requests.select("request_number", "maintenance_level",
@@ -45,8 +46,8 @@ def predict_request_level(service_requests: DataFrame) -> DataFrame:
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}_]+"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURE_BUCKETS),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=SMOOTHING,
-                   modelType="multinomial"),
+        LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
+                           regParam=REGULARISATION, maxIter=ITERATIONS),
     ])
     model = pipeline.fit(train)
     scored = model.transform(prepared)
