@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from flightops.functions.keys import code_key
 from flightops.functions.timecalc import TimeLike, minute_boundaries, month_start, ts_lit
 from flightops.operators.common import aircraft_keys
-from flightops.operators.sequence import overlapping_pairs, with_previous
+from flightops.operators.sequence import count_points_before, overlapping_pairs, with_previous
 
 
 def flight_duration(flights: DataFrame) -> DataFrame:
@@ -82,36 +82,54 @@ def plane_location_breaks(flights: DataFrame) -> DataFrame:
 
 def connection_opportunities(flights: DataFrame, min_connect_minutes: int = 45,
                              max_connect_minutes: int = 360) -> DataFrame:
-    """Per airport, connections between an arriving and a departing flight with
-    a gap in [min_connect, max_connect].
-
-    A range join on hour buckets at each airport: an arrival is listed under
-    the buckets its connection window covers and meets only departures of
-    those hours.
+    """Per airport, connections between an arriving flight a and a different
+    departing flight b with min_connect <= b.departure - a.arrival <= max_connect.
+
+    Pairs are counted, never listed: for each arrival, the departures in its
+    connection window are a difference of two as-of ranks among the airport's
+    departures (and symmetrically for each departure among arrivals), so a hub
+    costs the same per flight as any other airport.  A same-airport leg that
+    would connect to itself is taken out.
     """
-    width = 3600
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-    def bucket(c):
-        return F.floor(F.timestamp_diff("SECOND", epoch, c) / width)
-
-    lo = F.col("arrival_ts") + F.make_dt_interval(mins=F.lit(min_connect_minutes))
-    hi = F.col("arrival_ts") + F.make_dt_interval(mins=F.lit(max_connect_minutes))
-    arrivals = (flights.select(code_key("destination").alias("airport"),
-                               F.col("flight_number").alias("a"), "arrival_ts",
-                               lo.alias("lo"), hi.alias("hi"))
-                .withColumn("bucket", F.explode(F.sequence(bucket(F.col("lo")),
-                                                           bucket(F.col("hi"))))))
-    departures = flights.select(code_key("origin").alias("airport"),
-                                F.col("flight_number").alias("b"), "departure_ts",
-                                bucket(F.col("departure_ts")).alias("bucket"))
-    pairs = (arrivals.join(departures, ["airport", "bucket"])
-             .where((F.col("departure_ts") >= F.col("lo")) & (F.col("departure_ts") <= F.col("hi"))
-                    & (F.col("a") != F.col("b"))))
-    return (pairs.groupBy("airport")
-            .agg(F.count(F.lit(1)).alias("connections"),
-                 F.countDistinct("a").alias("arriving_flights"),
-                 F.countDistinct("b").alias("departing_flights")))
+    lo_gap = F.make_dt_interval(mins=F.lit(min_connect_minutes))
+    hi_gap = F.make_dt_interval(mins=F.lit(max_connect_minutes))
+    legs = flights.select("flight_number", code_key("origin").alias("o"),
+                          code_key("destination").alias("d"), "departure_ts", "arrival_ts")
+    own = ((F.col("o") == F.col("d"))
+           & (F.col("departure_ts") >= F.col("arrival_ts") + lo_gap)
+           & (F.col("departure_ts") <= F.col("arrival_ts") + hi_gap)).cast("long")
+    legs = legs.withColumn("own", own)
+
+    def side(points_key: str, points_time: str, query_key: str, lo, hi, label: str) -> DataFrame:
+        points = legs.select(F.col(points_key).alias("airport"), F.col(points_time).alias("t"))
+        bounds = legs.select(F.col(query_key).alias("airport"), "flight_number",
+                             F.array(F.struct(lo.alias("t"), F.lit(False).alias("inclusive"),
+                                              F.lit(-1).alias("sign")),
+                                     F.struct(hi.alias("t"), F.lit(True).alias("inclusive"),
+                                              F.lit(1).alias("sign"))).alias("b"))
+        queries = (bounds.select("airport", "flight_number", F.explode("b").alias("b"))
+                   .select("airport", "flight_number", "b.t", "b.inclusive", "b.sign"))
+        ranks = count_points_before(points, queries, "airport", ["flight_number", "sign"])
+        window = (ranks.groupBy("flight_number")
+                  .agg(F.sum(F.col("sign") * F.col("count")).alias("n")))
+        return (legs.select("flight_number", F.col(query_key).alias("airport"), "own")
+                .join(window, "flight_number")
+                .select("airport", (F.col("n") - F.col("own")).alias(label)))
+
+    # Departures within [arrival + min, arrival + max] of each arriving flight.
+    arriving = side("o", "departure_ts", "d", F.col("arrival_ts") + lo_gap,
+                    F.col("arrival_ts") + hi_gap, "n")
+    # Arrivals within [departure - max, departure - min] of each departing flight.
+    departing = side("d", "arrival_ts", "o", F.col("departure_ts") - hi_gap,
+                     F.col("departure_ts") - lo_gap, "n")
+    a = (arriving.groupBy("airport")
+         .agg(F.sum("n").cast("bigint").alias("connections"),
+              F.count_if(F.col("n") > 0).alias("arriving_flights")))
+    b = departing.groupBy("airport").agg(F.count_if(F.col("n") > 0).alias("departing_flights"))
+    return (a.where(F.col("connections") > 0).join(b, "airport", "left")
+            .select("airport", "connections", "arriving_flights",
+                    F.coalesce("departing_flights", F.lit(0).cast("bigint"))
+                    .alias("departing_flights")))
 
 
 def busiest_airports(flights: DataFrame, airports: DataFrame, t1: TimeLike, t2: TimeLike,
