@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from flightops.schema import LEVEL_RANGE
 
-FEATURE_BUCKETS = 1 << 16
+FEATURE_BUCKETS = 1 << 12
 REGULARISATION = 0.01
-ITERATIONS = 100
+ITERATIONS = 40
 
 
 def _features_text() -> Column:
