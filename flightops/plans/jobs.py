@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightops.functions.timecalc import TimeLike
 from flightops.operators import (approx, crew, customers, employees, fleet, levels, maintenance,
                                  network, revenue, schedule)
-from flightops.sources.tables import read_tables
+from flightops.sources.tables import read_tables, source_tables
 
 # The extract is a snapshot taken at this moment; reports default to it.
 SNAPSHOT_AS_OF = "2025-06-01 00:00:00"
@@ -21,8 +21,11 @@ WINDOW_START = "2024-03-01 00:00:00"
 WINDOW_END = "2024-03-08 00:00:00"
 
 
-def fleet_status(spark: SparkSession, path: str, as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
-    t = read_tables(spark, path)
+def fleet_status(spark: SparkSession, path: str, as_of: TimeLike = SNAPSHOT_AS_OF,
+                 database: str | None = None) -> DataFrame:
+    """The flagship board; with ``database`` it reads the latest tables
+    published there by the loading job instead of the extracts."""
+    t = source_tables(spark, path, database)
     return fleet.fleet_status(t["aircraft"], t["flights"], t["airports"],
                               t["service_requests"], as_of)
 

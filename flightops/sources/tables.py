@@ -45,3 +45,32 @@ class Tables(Mapping[str, DataFrame]):
 def read_tables(spark: SparkSession, path: str, names: Iterable[str] | None = None) -> Tables:
     """All (or the named) extracts under ``path`` as a lazy mapping of DataFrames."""
     return Tables(spark, path, names)
+
+
+class PublishedTables(Mapping[str, DataFrame]):
+    """Tables published to a database by the loading job, read from the catalog."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = spark
+        self.database = database
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise KeyError(name)
+        return self.spark.table(f"`{self.database}`.`{name}`")
+
+    def __iter__(self):
+        return iter(SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(SCHEMAS)
+
+
+def source_tables(spark: SparkSession, path: str | None = None,
+                  database: str | None = None) -> Mapping[str, DataFrame]:
+    """The published tables of ``database`` when given, else the extracts under ``path``."""
+    if database:
+        return PublishedTables(spark, database)
+    if path is None:
+        raise ValueError("give an extract folder or a database")
+    return read_tables(spark, path)

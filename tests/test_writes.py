@@ -113,6 +113,8 @@ def test_load_publishes_clean_tables(spark, tmp_dir):
     publish.publish_tables(spark, clean, "airline_test_ok", f"{tmp_dir}/db")
     emp = spark.table("airline_test_ok.employee_changes").collect()
     assert emp[0].start_date == dt.date(2020, 1, 5)
+    from flightops.plans import jobs
+    assert jobs.fleet_status(spark, None, database="airline_test_ok").count() == 0
 
 
 def test_append_is_all_or_nothing(spark, tmp_dir):
