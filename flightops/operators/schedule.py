@@ -87,9 +87,10 @@ def connection_opportunities(flights: DataFrame, min_connect_minutes: int = 45,
 
     Pairs are counted, never listed: for each arrival, the departures in its
     connection window are a difference of two as-of ranks among the airport's
-    departures (and symmetrically for each departure among arrivals), so a hub
-    costs the same per flight as any other airport.  A same-airport leg that
-    would connect to itself is taken out.
+    departures, and for each departure the arrivals in its window likewise,
+    all in one pass over the airport's events.  A hub therefore costs the same
+    per flight as any other airport.  A same-airport leg that would connect to
+    itself is taken out.
     """
     lo_gap = F.make_dt_interval(mins=F.lit(min_connect_minutes))
     hi_gap = F.make_dt_interval(mins=F.lit(max_connect_minutes))
@@ -99,33 +100,49 @@ def connection_opportunities(flights: DataFrame, min_connect_minutes: int = 45,
            & (F.col("departure_ts") >= F.col("arrival_ts") + lo_gap)
            & (F.col("departure_ts") <= F.col("arrival_ts") + hi_gap)).cast("long")
     legs = legs.withColumn("own", own)
-
-    def side(points_key: str, points_time: str, query_key: str, lo, hi, label: str) -> DataFrame:
-        points = legs.select(F.col(points_key).alias("airport"), F.col(points_time).alias("t"))
-        bounds = legs.select(F.col(query_key).alias("airport"), "flight_number",
-                             F.array(F.struct(lo.alias("t"), F.lit(False).alias("inclusive"),
-                                              F.lit(-1).alias("sign")),
-                                     F.struct(hi.alias("t"), F.lit(True).alias("inclusive"),
-                                              F.lit(1).alias("sign"))).alias("b"))
-        queries = (bounds.select("airport", "flight_number", F.explode("b").alias("b"))
-                   .select("airport", "flight_number", "b.t", "b.inclusive", "b.sign"))
-        ranks = count_points_before(points, queries, "airport", ["flight_number", "sign"])
-        window = (ranks.groupBy("flight_number")
-                  .agg(F.sum(F.col("sign") * F.col("count")).alias("n")))
-        return (legs.select("flight_number", F.col(query_key).alias("airport"), "own")
-                .join(window, "flight_number")
-                .select("airport", (F.col("n") - F.col("own")).alias(label)))
-
-    # Departures within [arrival + min, arrival + max] of each arriving flight.
-    arriving = side("o", "departure_ts", "d", F.col("arrival_ts") + lo_gap,
-                    F.col("arrival_ts") + hi_gap, "n")
-    # Arrivals within [departure - max, departure - min] of each departing flight.
-    departing = side("d", "arrival_ts", "o", F.col("departure_ts") - hi_gap,
-                     F.col("departure_ts") - lo_gap, "n")
-    a = (arriving.groupBy("airport")
-         .agg(F.sum("n").cast("bigint").alias("connections"),
-              F.count_if(F.col("n") > 0).alias("arriving_flights")))
-    b = departing.groupBy("airport").agg(F.count_if(F.col("n") > 0).alias("departing_flights"))
+    dep, arr = 0, 1
+    points = legs.select(F.col("o").alias("airport"), F.col("departure_ts").alias("t"),
+                         F.lit(dep).alias("series")).unionByName(
+        legs.select(F.col("d").alias("airport"), F.col("arrival_ts").alias("t"),
+                    F.lit(arr).alias("series")))
+
+    def bound(t, inclusive: bool, sign: int):
+        return F.struct(t.alias("t"), F.lit(inclusive).alias("inclusive"),
+                        F.lit(sign).alias("sign"))
+
+    # An arrival asks for departures in [arrival + min, arrival + max] at its
+    # destination; a departure asks for arrivals in [departure - max,
+    # departure - min] at its origin.
+    asks = legs.select(
+        "flight_number",
+        F.array(
+            F.struct(F.col("d").alias("airport"), F.lit(dep).alias("series"),
+                     bound(F.col("arrival_ts") + lo_gap, False, -1).alias("b")),
+            F.struct(F.col("d").alias("airport"), F.lit(dep).alias("series"),
+                     bound(F.col("arrival_ts") + hi_gap, True, 1).alias("b")),
+            F.struct(F.col("o").alias("airport"), F.lit(arr).alias("series"),
+                     bound(F.col("departure_ts") - hi_gap, False, -1).alias("b")),
+            F.struct(F.col("o").alias("airport"), F.lit(arr).alias("series"),
+                     bound(F.col("departure_ts") - lo_gap, True, 1).alias("b")),
+        ).alias("asks"))
+    queries = (asks.select("flight_number", F.explode("asks").alias("q"))
+               .select("flight_number", "q.airport", "q.series", "q.b.t", "q.b.inclusive",
+                       "q.b.sign"))
+    ranks = count_points_before(points, queries, "airport", ["flight_number", "sign"],
+                                series=(dep, arr))
+    per_flight = (ranks.groupBy("flight_number")
+                  .agg(F.sum(F.when(F.col("series") == dep, F.col("sign") * F.col("count")))
+                       .alias("outbound"),
+                       F.sum(F.when(F.col("series") == arr, F.col("sign") * F.col("count")))
+                       .alias("inbound")))
+    counted = (legs.join(per_flight, "flight_number")
+               .select("o", "d", (F.col("outbound") - F.col("own")).alias("outbound"),
+                       (F.col("inbound") - F.col("own")).alias("inbound")))
+    a = (counted.groupBy(F.col("d").alias("airport"))
+         .agg(F.sum("outbound").cast("bigint").alias("connections"),
+              F.count_if(F.col("outbound") > 0).alias("arriving_flights")))
+    b = (counted.groupBy(F.col("o").alias("airport"))
+         .agg(F.count_if(F.col("inbound") > 0).alias("departing_flights")))
     return (a.where(F.col("connections") > 0).join(b, "airport", "left")
             .select("airport", "connections", "arriving_flights",
                     F.coalesce("departing_flights", F.lit(0).cast("bigint"))

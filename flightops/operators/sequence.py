@@ -96,29 +96,39 @@ def overlapping_pairs(intervals: DataFrame, key: str, item: str, start: str, end
 
 
 def count_points_before(points: DataFrame, queries: DataFrame, key: str, ids: Sequence[str],
-                        chunk_seconds: int = 3600) -> DataFrame:
-    """For every query row ``(key, t, inclusive, *ids)``, the number of point
-    rows ``(key, t)`` of the same key with time < t (<= t when inclusive).
+                        series: Sequence[int] = (0,), chunk_seconds: int = 3600) -> DataFrame:
+    """For every query row ``(key, t, inclusive, series, *ids)``, the number of
+    point rows ``(key, t, series)`` of the same key and series with time < t
+    (<= t when inclusive).
 
     A skew-safe as-of rank: points and queries are merged in time order
     inside (key, time chunk) groups, and each chunk adds the number of points
     in the key's earlier chunks, taken from a one-row-per-chunk summary.
-    Returns ``(*ids, count)``.
+    All series share one pass.  Returns ``(*ids, series, count)``.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     chunk = F.floor(F.timestamp_diff("SECOND", epoch, F.col("t")) / chunk_seconds)
     id_nulls = [F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in ids]
-    pts = points.select(key, "t", F.lit(1).alias("ord"), F.lit(1).alias("is_point"), *id_nulls)
+    pts = points.select(key, "t", "series", F.lit(1).alias("ord"), F.lit(1).alias("is_point"),
+                        *id_nulls)
     # At equal times a strict query sorts before the points, an inclusive one after.
-    qs = queries.select(key, "t", F.when(F.col("inclusive"), 2).otherwise(0).alias("ord"),
+    qs = queries.select(key, "t", "series",
+                        F.when(F.col("inclusive"), 2).otherwise(0).alias("ord"),
                         F.lit(0).alias("is_point"), *ids)
     events = pts.unionByName(qs).withColumn("chunk", chunk)
+    marks = {s_: F.when((F.col("is_point") == 1) & (F.col("series") == s_), 1).otherwise(0)
+             for s_ in series}
+    events = events.withColumns({f"p{s_}": m for s_, m in marks.items()})
     w = (Window.partitionBy(key, "chunk").orderBy("t", "ord")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = events.withColumn("local", F.sum("is_point").over(w)).where(F.col("is_point") == 0)
-    per_chunk = events.groupBy(key, "chunk").agg(F.sum("is_point").alias("n"))
+    local = events.withColumns({f"l{s_}": F.sum(f"p{s_}").over(w) for s_ in series}) \
+        .where(F.col("is_point") == 0)
+    per_chunk = events.groupBy(key, "chunk").agg(*[F.sum(f"p{s_}").alias(f"n{s_}")
+                                                   for s_ in series])
     earlier = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(key, "chunk",
-                               F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    offsets = per_chunk.select(key, "chunk", *[
+        F.coalesce(F.sum(f"n{s_}").over(earlier), F.lit(0)).alias(f"o{s_}") for s_ in series])
+    picked_local = F.coalesce(*[F.when(F.col("series") == s_, F.col(f"l{s_}")) for s_ in series])
+    picked_offset = F.coalesce(*[F.when(F.col("series") == s_, F.col(f"o{s_}")) for s_ in series])
     return (local.join(offsets, [key, "chunk"])
-            .select(*ids, (F.col("local") + F.col("offset")).cast("bigint").alias("count")))
+            .select(*ids, "series", (picked_local + picked_offset).cast("bigint").alias("count")))
