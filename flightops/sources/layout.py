@@ -85,3 +85,25 @@ def export_flight_manifests(tickets: DataFrame, flights: DataFrame, path: str) -
 def read_flight_manifests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("departure_day", "flight_number", "departure_ts",
                                            "ticket_number", "first_name", "last_name")
+
+
+# DuckDB SQL of what the layouts hold when read back.
+CLUSTER_FLIGHTS_BY_TIME_SQL = """
+SELECT *, CAST(date_trunc('month', arrival_ts) AS DATE) AS arrival_month FROM flights
+"""
+
+FLIGHTS_IN_TIME_WINDOW_SQL = """
+SELECT * FROM flights
+WHERE arrival_ts >= TIMESTAMP '2024-03-01 00:00:00' AND arrival_ts < TIMESTAMP '2024-03-08 00:00:00'
+"""
+
+BUCKET_TICKETS_BY_FLIGHT_SQL = """
+SELECT * FROM tickets
+"""
+
+EXPORT_FLIGHT_MANIFESTS_SQL = """
+SELECT CAST(f.departure_ts AS DATE) AS departure_day, t.flight_number, f.departure_ts,
+       t.ticket_number, t.first_name, t.last_name
+FROM (SELECT DISTINCT flight_number, ticket_number, first_name, last_name FROM tickets) t
+JOIN flights f ON f.flight_number = t.flight_number
+"""

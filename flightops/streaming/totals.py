@@ -73,3 +73,15 @@ def stream_service_backlog(spark: SparkSession, folder: str, sink_path: str, che
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     return _start(spark, "service_requests", folder, file_glob, service_backlog_stream,
                   sink_path, checkpoint_path, available_now, max_files_per_trigger)
+
+
+# DuckDB SQL of the final totals after the whole table has streamed.
+STREAM_FLIGHT_REVENUE_SQL = """
+SELECT flight_number, count(*) AS tickets_sold, CAST(sum(price) AS DECIMAL(29, 4)) AS revenue
+FROM (SELECT DISTINCT * FROM tickets) GROUP BY flight_number
+"""
+
+STREAM_SERVICE_BACKLOG_SQL = """
+SELECT upper(rtrim(plane)) AS plane, count(*) AS open_requests, max(priority) AS max_priority
+FROM service_requests WHERE resolution_date IS NULL GROUP BY 1
+"""
