@@ -56,8 +56,9 @@ def quarantine_invalid_rows(spark: SparkSession, path: str, out: str | None = No
 def deduplicate_tickets(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write clean tickets and conflicting versions; return the clean ones."""
     out = out or work_dir(spark, "tickets-dedup")
+    checkpoint_dir(spark)
     clean, conflicts = integrity.deduplicate_rows(read_table(spark, path, "tickets"),
-                                                  "ticket_number")
+                                                  "ticket_number", materialise=True)
     clean.write.mode("overwrite").parquet(f"{out}/clean")
     conflicts.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.schema(SCHEMAS["tickets"]).parquet(f"{out}/clean")
