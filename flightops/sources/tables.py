@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from flightops.schema import SCHEMAS
 
@@ -74,3 +74,45 @@ def source_tables(spark: SparkSession, path: str | None = None,
     if path is None:
         raise ValueError("give an extract folder or a database")
     return read_tables(spark, path)
+
+
+def _typed(column: str, dtype: T.DataType) -> Column:
+    """Strict conversion of a text column: a value that is not empty and does
+    not convert fails the job.  Dates accept yyyy-M-d and yyyyMMdd, timestamps
+    yyyy-M-d H:m:s and yyyyMMdd HH:mm:ss; the text 'NULL' stays text."""
+    c = F.col(column)
+    if isinstance(dtype, T.StringType):
+        return c
+    if isinstance(dtype, T.DateType):
+        parsed = F.coalesce(F.try_to_date(c, "yyyy-M-d"), F.try_to_date(c, "yyyyMMdd"))
+    elif isinstance(dtype, T.TimestampNTZType):
+        parsed = F.coalesce(
+            F.try_to_timestamp(c, F.lit("yyyy-M-d H:m:s")),
+            F.try_to_timestamp(c, F.lit("yyyyMMdd HH:mm:ss")),
+            F.try_to_timestamp(c, F.lit("yyyy-M-d"))).cast(T.TimestampNTZType())
+    elif isinstance(dtype, T.BooleanType):
+        parsed = (F.when(F.lower(c).isin("1", "true"), F.lit(True))
+                  .when(F.lower(c).isin("0", "false"), F.lit(False)))
+    else:
+        parsed = c.try_cast(dtype)
+    return (F.when(c.isNull() | (c == ""), F.lit(None).cast(dtype))
+            .when(parsed.isNotNull(), parsed.cast(dtype))
+            .otherwise(F.raise_error(F.concat(F.lit(f"bad value in {column}: "), c)).cast(dtype))
+            .alias(column))
+
+
+def read_text_table(spark: SparkSession, path: str, name: str, fmt: str = "csv",
+                    header: bool = True) -> DataFrame:
+    """Read one extract from CSV or JSON text, binding columns by name with the
+    declared schema; every value is converted strictly (see ``_typed``)."""
+    schema = SCHEMAS[name]
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True)
+                                for f in schema.fields])
+    reader = spark.read.schema(text_schema)
+    if fmt == "csv":
+        raw = reader.option("header", str(header).lower()).option("mode", "FAILFAST").csv(path)
+    elif fmt == "json":
+        raw = reader.option("mode", "FAILFAST").json(path)
+    else:
+        raise ValueError(f"unsupported text format {fmt!r}")
+    return raw.select(*[_typed(f.name, f.dataType) for f in schema.fields])

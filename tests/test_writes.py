@@ -260,3 +260,21 @@ def test_manifest_export_rerun_replaces_days(spark, small_path, tmp_dir):
             .distinct().join(t["flights"].select("flight_number"), "flight_number"))
     assert got.count() == want.count()
     assert got.where(F.to_date("departure_ts") != F.col("departure_day")).count() == 0
+
+
+def test_text_extracts_convert_strictly(spark, tmp_dir):
+    from flightops.sources.tables import read_text_table
+    lines = ["flight_number,plane,origin,departure_ts,departure_terminal,departure_gate,"
+             "destination,arrival_ts,arrival_terminal,arrival_gate",
+             "1,N1,AAA,20240105 10:00:59,NULL,,BBB,2024-1-5 12:30:00,T2,7"]
+    os.makedirs(f"{tmp_dir}/csv")
+    with open(f"{tmp_dir}/csv/flights.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    [r] = read_text_table(spark, f"{tmp_dir}/csv", "flights").collect()
+    assert r.departure_ts == dt.datetime(2024, 1, 5, 10, 0, 59)
+    assert r.arrival_ts == dt.datetime(2024, 1, 5, 12, 30)
+    assert r.departure_terminal == "NULL" and r.departure_gate is None
+    with open(f"{tmp_dir}/bad.json", "w") as f:
+        f.write('{"nsn": "12x", "description": "Bolt", "uom": "EA"}\n')
+    with pytest.raises(PySparkException):
+        read_text_table(spark, f"{tmp_dir}/bad.json", "stock_parts", fmt="json").collect()
