@@ -22,10 +22,22 @@ def _asc(c: str | Column) -> Column:
     return col.asc_nulls_first()
 
 
-def assign_identity(batch: DataFrame, order_by: Sequence[str | Column], after: int = 0,
-                    key: str = "new_key", partitions: int | None = None) -> DataFrame:
+def largest_key(existing: DataFrame, key: str) -> int:
+    """The largest key already stored (0 for an empty table): one aggregate row."""
+    top = existing.agg(F.max(key)).first()[0]
+    return int(top) if top is not None else 0
+
+
+def assign_identity(batch: DataFrame, order_by: Sequence[str | Column], after: int | None = None,
+                    key: str = "new_key", partitions: int | None = None,
+                    existing: DataFrame | None = None,
+                    existing_key: str | None = None) -> DataFrame:
     """Number ``batch`` rows ``after + 1, after + 2, ...`` in ``order_by`` order
-    (ascending, NULLs first, text by code point), with no gaps."""
+    (ascending, NULLs first, text by code point), with no gaps.  Without
+    ``after``, numbering continues after the largest ``existing_key`` of
+    ``existing`` (or starts at 1)."""
+    if after is None:
+        after = largest_key(existing, existing_key or key) if existing is not None else 0
     spark = batch.sparkSession
     checkpoint_dir(spark)
     order = [_asc(c) for c in order_by]

@@ -159,6 +159,10 @@ def test_identity_keys_do_not_depend_on_partitioning(spark):
     assert k1 == k8
     ordered = sorted(rows, key=lambda r: (r[0], r[1], -1 if r[2] is None else r[2]))
     assert [k[1:] for k in k1] == ordered
+    stored = spark.createDataFrame([(5,), (42,)], "ticket_number long")
+    cont = identity.assign_identity(df, ["a", "b", "c"], existing=stored,
+                                    existing_key="ticket_number")
+    assert min(r.new_key for r in cont.collect()) == 43
 
 
 def test_encryption_round_trip_and_clean_plans(spark, tmp_dir):
