@@ -14,9 +14,6 @@ from pyspark.sql import Column, functions as F, types as T
 # Text forms a start date may take in the employee extract.
 START_DATE_FORMATS = ("yyyy-M-d", "yyyyMMdd")
 
-# A minute-aligned origin before any realistic timestamp.
-_MINUTE_ORIGIN = "0001-01-01 00:00:00"
-
 TimeLike = str | dt.datetime | dt.date
 
 
@@ -47,15 +44,32 @@ def one_year_before(value: TimeLike) -> dt.datetime:
         return t.replace(year=t.year - 1, day=28)
 
 
+def wall_clock_micros(col: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` wall-clock value,
+    built from its date and time fields so that no time zone (and no daylight
+    saving shift) can enter."""
+    c = F.col(col) if isinstance(col, str) else col
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast(T.DateType())).cast(T.LongType())
+    whole = days * 86400 + F.hour(c).cast(T.LongType()) * 3600 + F.minute(c).cast(T.LongType()) * 60
+    return whole * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast(T.LongType())
+
+
+def wall_clock_units(col: str | Column, unit_seconds: int) -> Column:
+    """Whole ``unit_seconds`` units from 1970-01-01 00:00, rounded down."""
+    return F.floor(wall_clock_micros(col) / (unit_seconds * 1_000_000)).cast(T.LongType())
+
+
 def minute_boundaries(start: str | Column, end: str | Column) -> Column:
     """Minute boundaries crossed from ``start`` to ``end``: both truncated to the
     minute, then subtracted.  10:00:59 to 10:01:00 is 1; negative when ``end``
-    is earlier."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    origin = F.lit(_MINUTE_ORIGIN).cast(T.TimestampNTZType())
-    return (F.timestamp_diff("MINUTE", origin, e)
-            - F.timestamp_diff("MINUTE", origin, s)).cast(T.LongType())
+    is earlier.  Wall-clock arithmetic: no time zone applies."""
+    return (wall_clock_units(end, 60) - wall_clock_units(start, 60)).cast(T.LongType())
+
+
+def whole_minutes_between(start: str | Column, end: str | Column) -> Column:
+    """Elapsed whole minutes from ``start`` to ``end``, rounded down."""
+    return F.floor((wall_clock_micros(end) - wall_clock_micros(start)) / 60_000_000) \
+        .cast(T.LongType())
 
 
 def month_boundaries(start: str | Column, end: str | Column) -> Column:

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from flightops.functions.keys import code_key
-from flightops.functions.timecalc import TimeLike, minute_boundaries, month_start, ts_lit
+from flightops.functions.timecalc import (TimeLike, minute_boundaries, month_start, ts_lit,
+                                          whole_minutes_between)
 from flightops.operators.common import aircraft_keys
 from flightops.operators.sequence import count_points_before, overlapping_pairs, with_previous
 
@@ -59,7 +60,7 @@ def overlapping_plane_flights(flights: DataFrame) -> DataFrame:
     legs = flights.select(code_key("plane").alias("plane"), "flight_number",
                           "departure_ts", "arrival_ts")
     pairs = overlapping_pairs(legs, "plane", "flight_number", "departure_ts", "arrival_ts")
-    overlap = F.timestamp_diff("MINUTE", F.greatest("a_s", "b_s"), F.least("a_e", "b_e"))
+    overlap = whole_minutes_between(F.greatest("a_s", "b_s"), F.least("a_e", "b_e"))
     return pairs.select("plane", F.col("first").alias("first_flight"),
                         F.col("second").alias("second_flight"),
                         overlap.cast("bigint").alias("overlap_minutes"))

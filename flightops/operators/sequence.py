@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from flightops.functions.timecalc import wall_clock_units
+
 
 def with_previous(df: DataFrame, key: str, chunk: Column, order: Sequence[str],
                   carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
@@ -73,10 +75,9 @@ def overlapping_pairs(intervals: DataFrame, key: str, item: str, start: str, end
     width = bucket_minutes * 60
     base = (intervals.where(F.col(end) > F.col(start))
             .select(key, F.col(item).alias("it"), F.col(start).alias("s"), F.col(end).alias("e")))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
     def bucket(c: Column) -> Column:
-        return F.floor(F.timestamp_diff("SECOND", epoch, c) / width)
+        return wall_clock_units(c, width)
 
     covering = base.withColumn(
         "bucket", F.explode(F.sequence(bucket(F.col("s")), bucket(F.col("e")))))
@@ -106,8 +107,7 @@ def count_points_before(points: DataFrame, queries: DataFrame, key: str, ids: Se
     in the key's earlier chunks, taken from a one-row-per-chunk summary.
     All series share one pass.  Returns ``(*ids, series, count)``.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    chunk = F.floor(F.timestamp_diff("SECOND", epoch, F.col("t")) / chunk_seconds)
+    chunk = wall_clock_units("t", chunk_seconds)
     id_nulls = [F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in ids]
     pts = points.select(key, "t", "series", F.lit(1).alias("ord"), F.lit(1).alias("is_point"),
                         *id_nulls)

@@ -9,7 +9,7 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import types as T
+from pyspark.sql import functions as F, types as T
 
 from flightops.functions import geo
 from flightops.functions.money import truncated_unit_price
@@ -107,3 +107,23 @@ def test_route_km_codes_in_normal_form(spark):
     assert got[1] == pytest.approx(vincenty_km(-55.0, -170.0, -50.0, -123.0), rel=1e-12)
     assert round(got[1], 0) == 3177
     assert got[2] == 0.0 and got[3] is None
+
+
+def test_wall_clock_arithmetic_ignores_session_zone(spark):
+    # Times across daylight-saving changes in New York, including one that does
+    # not exist there and one that occurs twice.
+    rows = [(dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 3, 30), 120),
+            (dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 2, 31, 0, 500), 1),
+            (dt.datetime(2024, 11, 3, 0, 59, 59), dt.datetime(2024, 11, 3, 1, 30), 31)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame(
+            [(a.isoformat(sep=" "), b.isoformat(sep=" "), w) for a, b, w in rows],
+            "a string, b string, want long")
+        df = df.select(F.col("a").cast("timestamp_ntz").alias("a"),
+                       F.col("b").cast("timestamp_ntz").alias("b"), "want")
+        got = df.select(minute_boundaries("a", "b").alias("m"), "want").collect()
+        assert [r.m for r in got] == [r.want for r in got]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
