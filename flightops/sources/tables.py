@@ -86,10 +86,14 @@ def _typed(column: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         parsed = F.coalesce(F.try_to_date(c, "yyyy-M-d"), F.try_to_date(c, "yyyyMMdd"))
     elif isinstance(dtype, T.TimestampNTZType):
-        parsed = F.coalesce(
-            F.try_to_timestamp(c, F.lit("yyyy-M-d H:m:s")),
-            F.try_to_timestamp(c, F.lit("yyyyMMdd HH:mm:ss")),
-            F.try_to_timestamp(c, F.lit("yyyy-M-d"))).cast(T.TimestampNTZType())
+        # Parsed straight to wall-clock time, so no session zone applies; the
+        # shape is checked first so only well-formed text reaches the parser.
+        forms = [(r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$", "yyyy-M-d H:m:s"),
+                 (r"^\d{8} \d{2}:\d{2}:\d{2}$", "yyyyMMdd HH:mm:ss"),
+                 (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d")]
+        parsed = F.lit(None).cast(T.TimestampNTZType())
+        for pattern, fmt in reversed(forms):
+            parsed = F.when(c.rlike(pattern), F.to_timestamp_ntz(c, F.lit(fmt))).otherwise(parsed)
     elif isinstance(dtype, T.BooleanType):
         parsed = (F.when(F.lower(c).isin("1", "true"), F.lit(True))
                   .when(F.lower(c).isin("0", "false"), F.lit(False)))
