@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType
 
 from flightops.sources.tables import table_path
 
@@ -217,7 +218,7 @@ def remove_spans(docs: DataFrame, items: DataFrame, window: int = WINDOW,
             .withColumn("row", F.col("row").withField("text", text)).select("row.*"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([without_spans(t, s) for t, s in zip(texts, spans)], dtype=object)
 
