@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flightops.llm.components import connected_components
+from flightops.llm.rows import document_key
 from flightops.llm.words import mix
 from flightops.session import checkpoint_dir
 from flightops.sources.tables import table_path
@@ -189,9 +190,7 @@ def one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFra
     the smallest ``doc_id`` (null last, then by a hash of the text).  Identical
     repeated rows count as one document."""
     checkpoint_dir(docs.sparkSession)
-    keyed = docs.select(F.struct("*").alias("row"), F.struct(
-        F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"),
-        F.xxhash64("text").alias("text_hash")).alias("key"), "text")
+    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("key"), "text")
     groups = near_duplicates(keyed, shingle, max_bits, "key")
     stay = groups.select(F.col("component_id").alias("key")).distinct()
     return keyed.join(stay, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
