@@ -146,10 +146,11 @@ def mixed(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     wanted = spark.createDataFrame([(s, t) for s, t in targets.items()], "source string, target double")
     same = F.col("a.source").eqNullSafe(F.col("b.source"))
-    rates = (balance(cells, {"source": targets}).alias("a").join(wanted.alias("b"), same)
+    rates = (balance(cells, {"source": targets}).alias("a").join(F.broadcast(wanted).alias("b"), same)
              .select("a.*", "b.target"))
     block = F.pmod(F.xxhash64("a.key"), F.ceil(F.col("b.n") / BLOCK_ROWS))
-    return whole_copies(sized.alias("a").join(rates.alias("b"), same).select(
+    # One short row per source again, so a source with most rows stays spread out.
+    return whole_copies(sized.alias("a").join(F.broadcast(rates).alias("b"), same).select(
         "a.key", "a.source", block.alias("block"), "a.size", "b.tokens", "b.target", "b.rate"))
 
 
