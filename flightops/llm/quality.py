@@ -80,15 +80,17 @@ def _buckets(words: Column) -> Column:
 def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``(bucket, ratio)``, at most ``BUCKETS`` rows: the log likelihood ratio of
     trusted documents, those with an id in ``trusted(doc_id)``, against all.
-    Each bucket is counted once more than it occurs."""
+    ``BUCKETS`` grams of the whole corpus are added to the trusted ones, so few
+    trusted documents say little."""
     known = trusted.select("doc_id").distinct().withColumn("known", F.lit(1))
     counts = (docs.select("doc_id", "text").join(known, "doc_id", "left")
               .select("known", F.explode(_buckets(text_words())).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("known").alias("good")))
     total = counts.agg(F.sum("raw").alias("raws"), F.sum("good").alias("goods"))
-    share = lambda n, of: (F.col(n) + 1) / (F.col(of) + BUCKETS)
-    return counts.join(F.broadcast(total)).select("bucket", F.round(
-        F.log(share("good", "goods") / share("raw", "raws")) * UNIT).cast("long").alias("ratio"))
+    corpus = F.col("raw") / F.col("raws")
+    target = (F.col("good") + BUCKETS * corpus) / (F.col("goods") + BUCKETS)
+    return counts.join(F.broadcast(total)).select(
+        "bucket", F.round(F.log(target / corpus) * UNIT).cast("long").alias("ratio"))
 
 
 def judged(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
