@@ -52,14 +52,16 @@ def without_passages(texts: pa.ChunkedArray, shared: np.ndarray, size: int) -> I
     """``(words, removed words, kept text)`` of every text of a block, given the
     sorted hashes of windows that ``shared`` with other blocks."""
     windows = list(_windows(texts, size))
-    own, counts = np.unique(np.concatenate([*windows, np.zeros(0, np.uint64)]), return_counts=True)
-    recurring = np.union1d(own[counts > 1], shared)
+    own, places, counts = np.unique(np.concatenate([*windows, np.zeros(0, np.uint64)]),
+                                    return_inverse=True, return_counts=True)
+    recurs = ((counts > 1) | np.isin(own, shared))[places]
+    flags = np.split(recurs, np.cumsum([len(w) for w in windows])[:-1])
     # One character per byte, and a blank on both sides of every word.
     lines = [b" ".join([b"", *(t.as_py() or "").encode().split(), b""]) for t in texts]
     blanks = [np.flatnonzero(np.frombuffer(line, np.uint8) == 32) for line in lines]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for line, blank, hashes in zip(lines, blanks, windows):
-        for start in covering(np.isin(hashes, recurring), size):
+    for line, blank, recurs in zip(lines, blanks, flags):
+        for start in covering(recurs, size):
             automaton.add_word(line[blank[start]:blank[start + size] + 1].decode("latin-1"))
     if len(automaton):
         automaton.make_automaton()
