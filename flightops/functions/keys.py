@@ -1,4 +1,4 @@
-"""Normal forms of text keys, and size-checked broadcasts.
+"""Normal forms of text keys.
 
 Codes, registrations and units carry no declared collation in the source
 schema; the data treats them as case-insensitive and ignores trailing spaces.
@@ -8,7 +8,7 @@ lives in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, functions as F
 
 
 def code_key(col: str | Column) -> Column:
@@ -22,15 +22,3 @@ def email_key(col: str | Column) -> Column:
     """Normal form of an email: trailing spaces dropped, lower case."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.rtrim(c))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the
-    DataFrame is returned unhinted and Spark plans a shuffle join, which AQE
-    may still turn into a broadcast from runtime statistics.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -55,6 +55,23 @@ def pilot_hours_by_aircraft_type(crew_duties: DataFrame, flights: DataFrame,
                  F.sum("minutes").cast("bigint").alias("minutes")))
 
 
+def crew_license_gaps(crew_duties: DataFrame, flights: DataFrame, aircraft: DataFrame,
+                      licenses: DataFrame) -> DataFrame:
+    """Pilots on past or planned flights of an aircraft type, manufacturer and
+    model together, for which they hold no rating."""
+    piloted = _crew_flights(crew_duties).where("piloted").select("crew_id", "flight_number")
+    types = aircraft_keys(aircraft).select("plane_key", code_key("manufacturer").alias("manufacturer"),
+                                           code_key("model").alias("model"))
+    legs = flights.select("flight_number", "departure_ts", code_key("plane").alias("plane_key"))
+    flown = (piloted.join(legs, "flight_number").join(types, "plane_key")
+             .groupBy("crew_id", "manufacturer", "model")
+             .agg(F.count(F.lit(1)).alias("flights"), F.min("departure_ts").alias("first_departure"),
+                  F.max("departure_ts").alias("last_departure")))
+    rated = licenses.select(F.col("pilot_id").alias("crew_id"), code_key("manufacturer").alias("manufacturer"),
+                            code_key("model").alias("model")).distinct()
+    return flown.join(rated, ["crew_id", "manufacturer", "model"], "left_anti")
+
+
 def crew_schedule_conflicts(crew_duties: DataFrame, flights: DataFrame) -> DataFrame:
     """Crew members on two flights whose [departure, arrival) overlap."""
     duties = crew_duties.select("crew_id", "flight_number").distinct()
@@ -106,3 +123,16 @@ FROM duty a JOIN duty b ON a.crew_id = b.crew_id AND a.flight_number < b.flight_
 WHERE a.arrival_ts > a.departure_ts AND b.arrival_ts > b.departure_ts
   AND a.departure_ts < b.arrival_ts AND b.departure_ts < a.arrival_ts
 """
+
+CREW_LICENSE_GAPS_SQL = """
+SELECT d.crew_id, upper(rtrim(a.manufacturer)) AS manufacturer, upper(rtrim(a.model)) AS model,
+       count(DISTINCT f.flight_number) AS flights, min(f.departure_ts) AS first_departure,
+       max(f.departure_ts) AS last_departure
+FROM crew_duties d JOIN flights f ON f.flight_number = d.flight_number
+JOIN aircraft a ON upper(rtrim(a.registration_number)) = upper(rtrim(f.plane))
+WHERE d.pilot AND NOT EXISTS (
+  SELECT 1 FROM licenses l WHERE l.pilot_id = d.crew_id
+    AND upper(rtrim(l.manufacturer)) = upper(rtrim(a.manufacturer))
+    AND upper(rtrim(l.model)) = upper(rtrim(a.model)))
+GROUP BY 1, 2, 3
+"""

@@ -107,6 +107,21 @@ def request_parts_cost(service_requests: DataFrame, parts_orders: DataFrame) ->
                     "parts_cost"))
 
 
+def mechanic_level_gaps(maintenance_tasks: DataFrame, mechanics: DataFrame,
+                        service_requests: DataFrame) -> DataFrame:
+    """Tasks done by mechanics below the level their service request needs."""
+    levels = mechanics.select(F.col("employee_id").alias("mechanic_id"),
+                              F.col("maintenance_level").alias("mechanic_level"))
+    needed = service_requests.select(F.col("request_number").alias("service_request"), "plane",
+                                     F.col("maintenance_level").alias("required_level"))
+    return (maintenance_tasks.select("task_id", "mechanic_id", "service_request")
+            .join(levels, "mechanic_id").join(needed, "service_request")
+            .where("mechanic_level < required_level")
+            .select("task_id", "mechanic_id", "service_request", "plane", "mechanic_level",
+                    "required_level"))
+
+
+
 # DuckDB SQL stating what the maintenance reports return, over the raw tables.
 # A money quotient truncated toward zero to four places, on integer
 # ten-thousandths.
@@ -179,3 +194,11 @@ SELECT s.request_number, s.plane, s.priority, s.resolution_date IS NOT NULL AS r
 FROM service_requests s JOIN parts_orders o ON o.service_request = s.request_number
 GROUP BY s.request_number, s.plane, s.priority, s.resolution_date
 """
+
+MECHANIC_LEVEL_GAPS_SQL = """
+SELECT t.task_id, t.mechanic_id, t.service_request, r.plane, m.maintenance_level AS mechanic_level,
+       r.maintenance_level AS required_level
+FROM maintenance_tasks t JOIN mechanics m ON m.employee_id = t.mechanic_id
+JOIN service_requests r ON r.request_number = t.service_request
+WHERE m.maintenance_level < r.maintenance_level
+"""

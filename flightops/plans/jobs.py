@@ -290,3 +290,13 @@ def approx_customers_per_route(spark: SparkSession, path: str) -> DataFrame:
 def predict_request_level(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return levels.predict_request_level(t["service_requests"])
+
+
+def crew_license_gaps(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return crew.crew_license_gaps(t["crew_duties"], t["flights"], t["aircraft"], t["licenses"])
+
+
+def mechanic_level_gaps(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return maintenance.mechanic_level_gaps(t["maintenance_tasks"], t["mechanics"], t["service_requests"])

@@ -15,9 +15,9 @@ from flightops.functions.crypto import read_key
 from flightops.functions.timecalc import TimeLike
 from flightops.operators import employees, encryption, integrity
 from flightops.schema import SCHEMAS
-from flightops.session import checkpoint_dir, work_dir
+from flightops.session import checkpoint_dir, path_exists, work_dir
 from flightops.sources import layout, publish
-from flightops.sources.tables import read_table, read_tables
+from flightops.sources.tables import read_table, read_tables, table_path
 from flightops.streaming import roster as roster_stream
 from flightops.streaming import totals
 
@@ -68,15 +68,13 @@ def merge_into_employee_table(spark: SparkSession, changes: DataFrame, table: st
     """Upsert change rows into the versioned employee table at ``table``.
 
     Each merge writes a new ``version`` partition holding the whole current
-    table; readers take the largest version.
+    table; readers take the largest version.  A table that is there but cannot
+    be read fails the merge.
     """
-    try:
+    current = version = None
+    if path_exists(spark, table):
         stored = spark.read.parquet(table)
         version = stored.agg(F.max("version")).first()[0]
-    except Exception:
-        stored, version = None, None
-    current = None
-    if version is not None:
         current = stored.where(F.col("version") == F.lit(version)).drop("version")
     merged = employees.merge_employee_changes(changes, current).checkpoint()
     nxt = 0 if version is None else version + 1
@@ -120,7 +118,7 @@ def sync_maintenance_workers(spark: SparkSession, path: str, roster_path: str |
     checkpoint = checkpoint or f"{roster_path}-checkpoint"
     roster_stream.start_roster(read_table(spark, path, "mechanics"), roster_path)
     query = roster_stream.sync_maintenance_workers(
-        spark, path, roster_path, checkpoint, file_glob="employee_changes.parquet")
+        spark, table_path(path, "employee_changes"), roster_path, checkpoint)
     query.awaitTermination()
     return roster_stream.read_roster(spark, roster_path)
 
@@ -128,8 +126,8 @@ def sync_maintenance_workers(spark: SparkSession, path: str, roster_path: str |
 def stream_flight_revenue(spark: SparkSession, path: str, sink: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
     sink = sink or work_dir(spark, "flight-revenue-stream")
-    query = totals.stream_flight_revenue(spark, path, sink, checkpoint or f"{sink}-checkpoint",
-                                         file_glob="tickets.parquet")
+    query = totals.stream_flight_revenue(spark, table_path(path, "tickets"), sink,
+                                         checkpoint or f"{sink}-checkpoint")
     query.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -137,8 +135,8 @@ def stream_flight_revenue(spark: SparkSession, path: str, sink: str | None = Non
 def stream_service_backlog(spark: SparkSession, path: str, sink: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     sink = sink or work_dir(spark, "service-backlog-stream")
-    query = totals.stream_service_backlog(spark, path, sink, checkpoint or f"{sink}-checkpoint",
-                                          file_glob="service_requests.parquet")
+    query = totals.stream_service_backlog(spark, table_path(path, "service_requests"), sink,
+                                          checkpoint or f"{sink}-checkpoint")
     query.awaitTermination()
     return spark.read.parquet(sink)
 

@@ -97,6 +97,27 @@ LOAD_ORDER = (
 )
 
 
+# SQL of the values for columns that an extract or batch omits.
+DEFAULTS = {
+    "crew_duties": {"pilot": "false"},
+    "mechanics": {"maintenance_level": "1"},
+    "service_requests": {"creation_date": "current_date()"},
+}
+
+# Extracts that only reports read; loading and publishing leave them out.
+DETAIL_SCHEMAS: dict[str, T.StructType] = {
+    "licenses": T.StructType([
+        _f("license_number", T.LongType()), _f("pilot_id", T.LongType()),
+        _f("manufacturer", T.StringType()), _f("model", T.StringType()),
+    ]),
+    "maintenance_tasks": T.StructType([
+        _f("task_id", T.LongType()), _f("mechanic_id", T.LongType()),
+        _f("service_request", T.LongType()), _f("description", T.StringType()),
+        _f("minutes_spent", T.IntegerType()),
+    ]),
+}
+
+
 @dataclass(frozen=True)
 class Reference:
     """A foreign key: ``column`` of the child refers to ``parent_column`` of ``parent``."""

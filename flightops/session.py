@@ -68,3 +68,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not root:
         root = os.path.join(checkpoint_dir(spark).rstrip("/"), "flightops-work")
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that its scheme names."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from flightops.schema import SCHEMAS
+from flightops.schema import DEFAULTS, DETAIL_SCHEMAS, SCHEMAS
+from flightops.session import path_exists
 
 
 def table_path(path: str, name: str) -> str:
@@ -16,7 +17,21 @@ def table_path(path: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one extract with its declared schema; the schema is never inferred."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(path, name))
+    schema = SCHEMAS[name] if name in SCHEMAS else DETAIL_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(path, name))
+
+
+def stream_table(spark: SparkSession, name: str, path: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of table ``name``'s Parquet files arriving in the folder ``path``,
+    which may also be a single file.  A path that does not exist fails."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Only a pattern, not a plain path, may name a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -25,7 +40,7 @@ class Tables(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, path: str, names: Iterable[str] | None = None):
         self.spark = spark
         self.path = path
-        self._names = tuple(names) if names is not None else tuple(SCHEMAS)
+        self._names = tuple(names) if names is not None else (*SCHEMAS, *DETAIL_SCHEMAS)
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -106,17 +121,28 @@ def _typed(column: str, dtype: T.DataType) -> Column:
 
 
 def read_text_table(spark: SparkSession, path: str, name: str, fmt: str = "csv",
-                    header: bool = True) -> DataFrame:
-    """Read one extract from CSV or JSON text, binding columns by name with the
-    declared schema; every value is converted strictly (see ``_typed``)."""
+                    header: bool = True, omitted: Collection[str] = ()) -> DataFrame:
+    """Read one extract from CSV or JSON text with the declared types; every
+    value is converted strictly (see ``_typed``).
+
+    CSV columns are bound by the names in the header, in any order; an unknown
+    column fails, and so does a missing one, unless it has a default (which
+    ``apply_defaults`` adds) or is named in ``omitted``, such as a key still to
+    be numbered.  Without a header, columns are bound by position.
+    """
     schema = SCHEMAS[name]
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True)
-                                for f in schema.fields])
-    reader = spark.read.schema(text_schema)
-    if fmt == "csv":
-        raw = reader.option("header", str(header).lower()).option("mode", "FAILFAST").csv(path)
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    reader = spark.read.option("mode", "FAILFAST")
+    if fmt == "csv" and header:
+        raw = reader.option("header", "true").csv(path)
+        optional = {*omitted, *DEFAULTS.get(name, {})}
+        wrong = {*raw.columns} ^ {*schema.names}
+        if wrong - ({*schema.names} & optional):
+            raise ValueError(f"{name}: unknown or missing columns {sorted(wrong)}")
+    elif fmt == "csv":
+        raw = reader.schema(text_schema).csv(path)
     elif fmt == "json":
-        raw = reader.option("mode", "FAILFAST").json(path)
+        raw = reader.schema(text_schema).json(path)
     else:
         raise ValueError(f"unsupported text format {fmt!r}")
-    return raw.select(*[_typed(f.name, f.dataType) for f in schema.fields])
+    return raw.select(*[_typed(f.name, f.dataType) for f in schema.fields if f.name in raw.columns])

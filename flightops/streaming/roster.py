@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightops.operators.employees import is_maintenance
 from flightops.schema import SCHEMAS
+from flightops.session import path_exists
+from flightops.sources.tables import stream_table
 
 ROSTER_SCHEMA = SCHEMAS["mechanics"]
 
@@ -44,28 +46,17 @@ def enrol_changes(spark: SparkSession, changes: DataFrame, roster_path: str) ->
 
 def start_roster(roster: DataFrame, roster_path: str) -> None:
     """Write the starting roster unless the roster table already exists."""
-    spark = roster.sparkSession
-    try:
-        read_roster(spark, roster_path).limit(1).collect()
-        exists = True
-    except Exception:
-        exists = False
-    if not exists:
+    if not path_exists(roster.sparkSession, roster_path):
         roster.select("employee_id", "maintenance_level").write.mode("error").parquet(roster_path)
 
 
 def sync_maintenance_workers(spark: SparkSession, folder: str, roster_path: str,
-                             checkpoint_path: str, file_glob: str | None = None,
+                             checkpoint_path: str,
                              available_now: bool = True,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream from the employee change files arriving in ``folder``
     into the roster table at ``roster_path``."""
-    reader = spark.readStream.schema(SCHEMAS["employee_changes"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
+    stream = stream_table(spark, "employee_changes", folder, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         enrol_changes(spark, batch, roster_path)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightops.functions.keys import code_key
-from flightops.schema import MONEY_SUM, SCHEMAS
+from flightops.schema import MONEY_SUM
+from flightops.sources.tables import stream_table
 
 
 def _sink_writer(sink_path: str):
@@ -39,22 +40,10 @@ def service_backlog_stream(requests: DataFrame) -> DataFrame:
                  F.max("priority").alias("max_priority")))
 
 
-def read_stream(spark: SparkSession, table: str, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of ``table`` arriving in ``folder``;
-    ``file_glob`` picks the table's files when the folder holds others."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def _start(spark: SparkSession, table: str, folder: str, file_glob: str | None, build,
+def _start(spark: SparkSession, table: str, folder: str, build,
            sink_path: str, checkpoint_path: str, available_now: bool,
            max_files_per_trigger: int | None) -> StreamingQuery:
-    agg = build(read_stream(spark, table, folder, file_glob, max_files_per_trigger))
+    agg = build(stream_table(spark, table, folder, max_files_per_trigger))
     writer = (agg.writeStream.outputMode("complete").foreachBatch(_sink_writer(sink_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -62,16 +51,16 @@ def _start(spark: SparkSession, table: str, folder: str, file_glob: str | None,
 
 
 def stream_flight_revenue(spark: SparkSession, folder: str, sink_path: str, checkpoint_path: str,
-                          file_glob: str | None = None, available_now: bool = True,
+                          available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    return _start(spark, "tickets", folder, file_glob, flight_revenue_stream, sink_path,
+    return _start(spark, "tickets", folder, flight_revenue_stream, sink_path,
                   checkpoint_path, available_now, max_files_per_trigger)
 
 
 def stream_service_backlog(spark: SparkSession, folder: str, sink_path: str, checkpoint_path: str,
-                           file_glob: str | None = None, available_now: bool = True,
+                           available_now: bool = True,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    return _start(spark, "service_requests", folder, file_glob, service_backlog_stream,
+    return _start(spark, "service_requests", folder, service_backlog_stream,
                   sink_path, checkpoint_path, available_now, max_files_per_trigger)
 
 

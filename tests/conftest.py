@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
-from flightops.schema import SCHEMAS
+from flightops.schema import DETAIL_SCHEMAS, SCHEMAS
 from flightops.session import local_session
 
 
@@ -39,7 +39,7 @@ def sf0001() -> str:
 
 def duck_views(path: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, *DETAIL_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
     return con
 

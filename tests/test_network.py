@@ -159,3 +159,10 @@ def test_predicted_levels_beat_majority_and_repeat(spark):
     base = sum(r.maintenance_level == majority for r in held) / len(held)
     acc = sum(first[r.request_number] == r.maintenance_level for r in held) / len(held)
     assert acc >= base + 0.10, (acc, base)
+
+
+def test_distances_can_be_filtered(spark, sf0001):
+    from flightops.plans import jobs
+    for job, column in ((jobs.route_revenue, "route_km"), (jobs.airport_distance_matrix, "distance_km")):
+        rows = job(spark, sf0001).where(f"{column} < 500").collect()
+        assert rows and all(r[column] < 500 for r in rows)

@@ -8,6 +8,7 @@ import decimal
 import io
 import os
 import contextlib
+import shutil
 
 import pytest
 from pyspark.errors import PySparkException
@@ -282,3 +283,57 @@ def test_text_extracts_convert_strictly(spark, tmp_dir):
         f.write('{"nsn": "12x", "description": "Bolt", "uom": "EA"}\n')
     with pytest.raises(PySparkException):
         read_text_table(spark, f"{tmp_dir}/bad.json", "stock_parts", fmt="json").collect()
+
+
+def test_streams_read_a_table_of_several_files(spark, sf0001, tmp_dir):
+    for name in ("tickets", "service_requests", "employee_changes", "mechanics"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_dir}/{name}.parquet")
+    for job in (writes.stream_flight_revenue, writes.stream_service_backlog, writes.sync_maintenance_workers):
+        whole, parts = job(spark, sf0001), job(spark, tmp_dir)
+        assert sorted(map(str, whole.collect())) == sorted(map(str, parts.collect()))
+        shutil.copytree(f"{tmp_dir}/mechanics.parquet", f"{tmp_dir}/alone/mechanics.parquet", dirs_exist_ok=True)
+        with pytest.raises(FileNotFoundError):
+            job(spark, f"{tmp_dir}/alone")
+
+
+def test_omitted_columns_take_their_defaults(spark, sf0001, tmp_dir):
+    from flightops.schema import SCHEMAS
+    from flightops.sources.publish import read_extracts
+    for name in SCHEMAS:
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table.drop("pilot") if name == "crew_duties" else table).write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert {r.pilot for r in read_extracts(spark, tmp_dir)["crew_duties"].collect()} == {False}
+    stored = {r.pilot for r in read_extracts(spark, sf0001)["crew_duties"].collect()}
+    assert stored >= {True, False}
+
+
+def test_append_writes_defaults(spark, tmp_dir):
+    crew = "crew_id long, flight_number long, pilot boolean"
+    spark.createDataFrame([(1, 1, True)], crew).write.parquet(f"{tmp_dir}/duties")
+    parents = {"employee_changes": spark.createDataFrame([(1,), (2,)], "employee_id long"),
+               "flights": spark.createDataFrame([(1,)], "flight_number long")}
+    batch = spark.createDataFrame([(2, 1)], "crew_id long, flight_number long")
+    assert publish.append_validated(spark, batch, "crew_duties", f"{tmp_dir}/duties", parents).isEmpty()
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_dir}/duties").collect()} == {(1, 1, True), (2, 1, False)}
+
+
+def test_csv_columns_bind_by_header(spark, tmp_dir):
+    from flightops.sources.tables import read_text_table
+
+    def read(lines, **options):
+        with open(f"{tmp_dir}/parts.csv", "w") as f:
+            f.write("\n".join(lines) + "\n")
+        return [r.asDict() for r in read_text_table(spark, f"{tmp_dir}/parts.csv", "stock_parts", **options).collect()]
+
+    assert read(["nsn,uom,description", "1,EA,Bolt"]) == [{"nsn": 1, "description": "Bolt", "uom": "EA"}]
+    assert read(["uom,description", "EA,Bolt"], omitted=["nsn"]) == [{"description": "Bolt", "uom": "EA"}]
+    for header in ("uom,description", "nsn,uom,description,colour"):
+        with pytest.raises(ValueError):
+            read([header, "1,EA,Bolt,red"])
+
+
+def test_unreadable_employee_table_fails_the_merge(spark, sf0001, tmp_dir):
+    with open(f"{tmp_dir}/part-0.parquet", "w") as f:
+        f.write("damaged on purpose")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        writes.merge_employee_changes(spark, sf0001, tmp_dir)
