@@ -39,13 +39,17 @@ def approx_customers_per_route(tickets: DataFrame, flights: DataFrame,
     customers per route.
 
     A mergeable HyperLogLog sketch per route is built map-side and merged
-    after the shuffle; it counts small groups exactly.
+    after the shuffle; it counts small groups exactly.  Tickets are counted per
+    route and reservation first, so a block booking meets the bookings table
+    once per route.
     """
     books = bookings.select("reservation_id", "customer_id")
-    rows = _route_tickets(tickets, flights).join(books, "reservation_id")
+    rows = (_route_tickets(tickets, flights).where(F.col("reservation_id").isNotNull())
+            .groupBy("origin", "destination", "reservation_id").agg(F.count(F.lit(1)).alias("n"))
+            .join(books, "reservation_id"))
     est = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_LG_K))
     return (rows.groupBy("origin", "destination")
-            .agg(F.count(F.lit(1)).alias("reserved_tickets"), est.alias("est"))
+            .agg(F.sum("n").alias("reserved_tickets"), est.alias("est"))
             .select("origin", "destination", "reserved_tickets",
                     F.least(F.greatest("est", F.lit(1)), "reserved_tickets")
                     .cast("bigint").alias("customers")))

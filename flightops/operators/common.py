@@ -18,10 +18,11 @@ def distinct_tickets(tickets: DataFrame) -> DataFrame:
 def ticket_totals(tickets: DataFrame, by: str) -> DataFrame:
     """Count and price sum of distinct ticket rows per ``by``.
 
-    Partial aggregation runs before the shuffle, so a key holding a large share
-    of the tickets (such as a block booking) costs one row per map task.
+    Identical rows share ``by``, so one shuffle on it serves both steps.  Use it
+    for a column that no value dominates, such as the flight, whose tickets its
+    seats bound.
     """
-    return (distinct_tickets(tickets)
+    return (distinct_tickets(tickets.repartition(by))
             .groupBy(by)
             .agg(F.count(F.lit(1)).alias("tickets_sold"),
                  F.sum("price").cast(MONEY_SUM).alias("revenue")))

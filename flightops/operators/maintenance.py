@@ -48,6 +48,31 @@ def maintenance_backlog_by_level(service_requests: DataFrame, roster: DataFrame)
                     .alias("ratio")))
 
 
+def maintenance_logbook(service_requests: DataFrame, maintenance_tasks: DataFrame,
+                        parts_orders: DataFrame, parts_sellers: DataFrame) -> DataFrame:
+    """Every service request with its tasks, mechanics and minutes, and its parts
+    orders, their cost and the names of their vendors.
+
+    Tasks and orders are summed per request before they meet, so neither
+    multiplies the other.
+    """
+    work = maintenance_tasks.groupBy(F.col("service_request").alias("request_number")).agg(
+        F.count(F.lit(1)).alias("tasks"), F.countDistinct("mechanic_id").alias("mechanics"),
+        F.sum("minutes_spent").alias("minutes"))
+    vendors = parts_sellers.select("vendor_id", F.rtrim("name").alias("vendor"))
+    parts = (parts_orders.join(vendors, "vendor_id", "left")
+             .groupBy(F.col("service_request").alias("request_number"))
+             .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast(MONEY_SUM).alias("parts_cost"),
+                  F.array_sort(F.collect_set("vendor")).alias("vendor_names")))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
+    return (service_requests.select("request_number", "plane", "creation_date", "resolution_date")
+            .join(work, "request_number", "left").join(parts, "request_number", "left")
+            .select("request_number", "plane", "creation_date", "resolution_date",
+                    *map(count, ("tasks", "mechanics", "minutes", "orders")),
+                    F.coalesce("parts_cost", F.lit(0).cast(MONEY_SUM)).alias("parts_cost"),
+                    F.coalesce("vendor_names", F.array().cast("array<string>")).alias("vendor_names")))
+
+
 def repair_costs_by_month(service_requests: DataFrame, parts_orders: DataFrame) -> DataFrame:
     """Parts spending on resolved requests per month of resolution."""
     resolved = (service_requests.where(F.col("resolution_date").isNotNull())
@@ -202,3 +227,19 @@ FROM maintenance_tasks t JOIN mechanics m ON m.employee_id = t.mechanic_id
 JOIN service_requests r ON r.request_number = t.service_request
 WHERE m.maintenance_level < r.maintenance_level
 """
+
+MAINTENANCE_LOGBOOK_SQL = """
+WITH work AS (
+  SELECT service_request AS n, count(*) AS tasks, count(DISTINCT mechanic_id) AS mechanics,
+         CAST(sum(minutes_spent) AS BIGINT) AS minutes
+  FROM maintenance_tasks GROUP BY 1),
+parts AS (
+  SELECT o.service_request AS n, count(*) AS orders, sum(o.total_price) AS cost,
+         list_sort(list(DISTINCT rtrim(v.name)) FILTER (WHERE v.name IS NOT NULL)) AS names
+  FROM parts_orders o LEFT JOIN parts_sellers v ON v.vendor_id = o.vendor_id GROUP BY 1)
+SELECT r.request_number, r.plane, r.creation_date, r.resolution_date, coalesce(w.tasks, 0),
+       coalesce(w.mechanics, 0), coalesce(w.minutes, 0), coalesce(p.orders, 0), coalesce(p.cost, 0),
+       coalesce(p.names, [])
+FROM service_requests r LEFT JOIN work w ON w.n = r.request_number
+LEFT JOIN parts p ON p.n = r.request_number
+"""

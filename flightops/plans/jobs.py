@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightops.functions.timecalc import TimeLike
 from flightops.operators import (approx, crew, customers, employees, fleet, levels, maintenance,
-                                 network, revenue, schedule)
+                                 network, planning, revenue, schedule)
 from flightops.sources.tables import read_tables, source_tables
 
 # The extract is a snapshot taken at this moment; reports default to it.
@@ -300,3 +300,31 @@ def crew_license_gaps(spark: SparkSession, path: str) -> DataFrame:
 def mechanic_level_gaps(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return maintenance.mechanic_level_gaps(t["maintenance_tasks"], t["mechanics"], t["service_requests"])
+
+
+def flight_readiness(spark: SparkSession, path: str, as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
+    t = read_tables(spark, path)
+    return planning.flight_readiness(t["flights"], t["aircraft"], t["crew_duties"], t["licenses"],
+                                     t["tickets"], t["service_requests"], as_of)
+
+
+def knock_on_delays(spark: SparkSession, path: str, turnaround_minutes: int = 30) -> DataFrame:
+    t = read_tables(spark, path)
+    return planning.knock_on_delays(t["flights"], turnaround_minutes)
+
+
+def crew_peak_flight_time(spark: SparkSession, path: str, period_days: int = 28) -> DataFrame:
+    t = read_tables(spark, path)
+    return planning.crew_peak_flight_time(t["crew_duties"], t["flights"], period_days)
+
+
+def maintenance_logbook(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return maintenance.maintenance_logbook(t["service_requests"], t["maintenance_tasks"],
+                                           t["parts_orders"], t["parts_sellers"])
+
+
+def aircraft_monthly_result(spark: SparkSession, path: str, as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
+    t = read_tables(spark, path)
+    return revenue.aircraft_monthly_result(t["aircraft"], t["flights"], t["tickets"],
+                                           t["service_requests"], t["parts_orders"], as_of)

@@ -17,7 +17,7 @@ from flightops.operators import employees, encryption, integrity
 from flightops.schema import SCHEMAS
 from flightops.session import checkpoint_dir, path_exists, work_dir
 from flightops.sources import layout, publish
-from flightops.sources.tables import read_table, read_tables, table_path
+from flightops.sources.tables import read_table, read_tables, stream_table, table_path
 from flightops.streaming import roster as roster_stream
 from flightops.streaming import totals
 
@@ -95,6 +95,28 @@ def merge_employee_changes(spark: SparkSession, path: str, table: str | None = N
     return merge_into_employee_table(spark, read_table(spark, path, "employee_changes"), table)
 
 
+def stream_employee_table(spark: SparkSession, path: str, table: str | None = None,
+                          checkpoint: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge all change files that have arrived into the employee table, batch by
+    batch; return the table.
+
+    A merge keeps each employee's largest ``change_seq``, so a batch that comes
+    again, late or in another order changes nothing.
+    """
+    checkpoint_dir(spark)
+    table = table or work_dir(spark, "employees-stream")
+    changes = stream_table(spark, "employee_changes", table_path(path, "employee_changes"),
+                           max_files_per_trigger)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_employee_table(batch.sparkSession, batch, table)
+
+    (changes.writeStream.foreachBatch(merge).trigger(availableNow=True)
+     .option("checkpointLocation", checkpoint or f"{table}-checkpoint").start().awaitTermination())
+    return current_employee_table(spark, table)
+
+
 def backfill_maintenance_workers(spark: SparkSession, path: str,
                                  roster_path: str | None = None) -> DataFrame:
     """Append missing current maintenance employees to the roster table."""

@@ -110,6 +110,10 @@ DETAIL_SCHEMAS: dict[str, T.StructType] = {
         _f("license_number", T.LongType()), _f("pilot_id", T.LongType()),
         _f("manufacturer", T.StringType()), _f("model", T.StringType()),
     ]),
+    "parts_sellers": T.StructType([
+        _f("vendor_id", T.LongType()), _f("name", T.StringType()), _f("city", T.StringType()),
+        _f("state", T.StringType()), _f("postal_code", T.StringType()),
+        _f("country", T.StringType())]),
     "maintenance_tasks": T.StructType([
         _f("task_id", T.LongType()), _f("mechanic_id", T.LongType()),
         _f("service_request", T.LongType()), _f("description", T.StringType()),

@@ -6,7 +6,7 @@
 * Tickets bucketed by flight: a per-flight lookup reads one bucket, and
   joins or aggregates on the flight need no exchange of the table.
 * Flight manifests written one folder per departure day; a rerun replaces
-  the days it writes.
+  the whole export, so a day whose flights have all moved leaves no folder.
 """
 
 from __future__ import annotations
@@ -58,8 +58,12 @@ def flights_in_time_window(spark: SparkSession, path: str, t1: TimeLike, t2: Tim
 
 def bucket_tickets_by_flight(tickets: DataFrame, table: str, buckets: int,
                              path: str | None = None) -> None:
-    """Write tickets as a table bucketed and sorted by flight number."""
-    writer = (tickets.select(*TICKET_COLUMNS).write.mode("overwrite")
+    """Write tickets as a table bucketed and sorted by flight number.
+
+    Rows are dealt by the same hash as the buckets, so each bucket is one file.
+    """
+    writer = (tickets.select(*TICKET_COLUMNS).repartition(buckets, "flight_number")
+              .write.mode("overwrite")
               .bucketBy(buckets, "flight_number").sortBy("flight_number"))
     if path:
         writer = writer.option("path", path)
@@ -67,10 +71,8 @@ def bucket_tickets_by_flight(tickets: DataFrame, table: str, buckets: int,
 
 
 def export_flight_manifests(tickets: DataFrame, flights: DataFrame, path: str) -> None:
-    """Write each flight's passengers into one folder per departure day.
-
-    Dynamic partition overwrite replaces exactly the days being written.
-    """
+    """Write each flight's passengers into one folder per departure day, in
+    place of an earlier export at ``path``."""
     legs = flights.select("flight_number", "departure_ts",
                           F.to_date("departure_ts").alias("departure_day"))
     manifest = (tickets.select("flight_number", "ticket_number", "first_name", "last_name")
@@ -78,7 +80,7 @@ def export_flight_manifests(tickets: DataFrame, flights: DataFrame, path: str) -
     (manifest.select("departure_day", "flight_number", "departure_ts", "ticket_number",
                      "first_name", "last_name")
      .repartitionByRange("departure_day", "flight_number")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("departure_day").parquet(path))
 
 

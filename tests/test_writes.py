@@ -337,3 +337,25 @@ def test_unreadable_employee_table_fails_the_merge(spark, sf0001, tmp_dir):
         f.write("damaged on purpose")
     with pytest.raises(Exception, match="part-0.parquet"):
         writes.merge_employee_changes(spark, sf0001, tmp_dir)
+
+
+def test_manifest_rerun_drops_days_without_flights(spark, tmp_dir):
+    out = f"{tmp_dir}/manifests"
+    tickets = spark.sql("SELECT 1L flight_number, 7L ticket_number, 'A' first_name, 'B' last_name")
+    for day in ("2024-01-01", "2024-01-02"):
+        flights = spark.sql(f"SELECT 1L flight_number, timestamp_ntz'{day} 10:00:00' departure_ts")
+        layout.export_flight_manifests(tickets, flights, out)
+    assert [str(r.departure_day) for r in layout.read_flight_manifests(spark, out).collect()] == ["2024-01-02"]
+
+
+def test_employee_stream_ignores_replays_and_late_rows(spark, small_path, tmp_dir):
+    changes = read_tables(spark, small_path)["employee_changes"]
+    folder = f"{tmp_dir}/in/employee_changes.parquet"
+    table, progress = f"{tmp_dir}/employees", f"{tmp_dir}/progress"
+    want = sorted(map(str, writes.merge_employee_changes(spark, small_path).collect()))
+    # Half of the changes, then the other half, then the whole log again.
+    batches = changes.where("change_seq % 2 = 0"), changes.where("change_seq % 2 = 1"), changes
+    for part in batches:
+        part.coalesce(2).write.mode("append").parquet(folder)
+        got = writes.stream_employee_table(spark, f"{tmp_dir}/in", table, progress, max_files_per_trigger=1)
+    assert sorted(map(str, got.collect())) == want
