@@ -16,7 +16,7 @@ from tests.conftest import data_root
 REPORTS = sorted(n for n, f in vars(jobs).items()
                  if inspect.isfunction(f) and f.__module__ == jobs.__name__)
 # The distance matrix is every pair of airports by definition.
-ALL_PAIRS = {"airport_distance_matrix", "nearest_airports"}
+ALL_PAIRS = {"airport_distance_matrix"}
 
 
 def physical_plan(df) -> str:
