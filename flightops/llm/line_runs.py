@@ -1,43 +1,52 @@
 """Deleting repeated runs of lines found by a suffix array over line ids.
 
 Every text is a sequence of line ids; a suffix is what follows from one line on.
-Prefix doubling ranks all suffixes by their first 1, 2, 4, ... lines with a
-distributed sort per round, and drops those whose prefix occurs only once.  When
-the first ``min_lines`` lines are ranked, suffixes of equal rank are one
-longest-common-prefix interval: a run of lines that occurs in several places.
-The earliest place stays.  Places that follow each other merge into maximal runs.
+All suffixes are ranked by their first 1, 2, 3, ... lines with a distributed sort
+per round, each from the ranks of the round before, and those whose prefix occurs
+only once are dropped.  Suffixes of equal rank are one longest-common-prefix
+interval: a run of lines that occurs in several places.  It counts when it has
+``min_lines`` lines, or fewer with ``min_words`` words together, so that a long
+paragraph counts and a short heading does not.  The earliest place stays.  Places
+that overlap or follow each other merge into maximal runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from flightops.llm.rows import document_key
 from flightops.session import checkpoint_dir
 from flightops.sources.tables import table_path
 
 MIN_LINES = 3
+MIN_WORDS = 50
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words;
+# two of their characters count as a word.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff"
+WORD = rf"[^\s{UNSPACED}]++|[{UNSPACED}]{{1,2}}"
 
 
 def _line_ids(keyed: DataFrame) -> DataFrame:
-    """``(key, line, a, b)``: the lines of ``keyed(key, text)`` that are not
-    blank, numbered in order, with a 128-bit id of their content."""
+    """``(key, line, words, a, b)``: the lines of ``keyed(key, text)`` that are not
+    blank, numbered in order, with their words and a 128-bit id of their content."""
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     return (keyed.select("key", F.posexplode(lines).alias("line", "content"))
-            .select("key", "line", F.xxhash64("content").alias("a"),
+            .select("key", "line", F.regexp_count("content", F.lit(WORD)).alias("words"),
+                    F.xxhash64("content").alias("a"),
                     F.xxhash64(F.lit(1), "content").alias("b")))
 
 
 def _ranked(suffixes: DataFrame) -> DataFrame:
-    """``(key, line, rank, later)`` of the suffixes ``(key, line, a, b)`` that
-    share ``(a, b)`` with another one.  ``rank`` follows the order of the pairs;
+    """The ``suffixes`` that share ``(a, b)`` with another one, with ``(rank, later)``
+    in its place.  ``rank`` follows the order of the pairs;
     ``later`` tells all but the first place of each.
 
     One range-partitioned sort: equal pairs may spread over several partitions,
@@ -89,37 +98,43 @@ def _ranked(suffixes: DataFrame) -> DataFrame:
             shared = sizes > 1
             shared[0] |= from_before
             shared[-1] |= into_next
-            yield from (pa.table({"key": table["key"], "line": table["line"],
-                                  "rank": np.repeat(values, sizes), "later": later})
+            yield from (table.drop_columns(["a", "b"]).append_column("rank", pa.array(np.repeat(values, sizes)))
+                        .append_column("later", pa.array(later))
                         .filter(pa.array(np.repeat(shared, sizes))).combine_chunks().to_batches())
 
-    kind = suffixes.schema["key"].dataType.simpleString()
-    return ordered.mapInArrow(ranks, f"key {kind}, line int, rank long, later boolean")
-
-
-def repeated_lines(keyed: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``(key, line, later)`` for every line of ``keyed(key, text)`` at which
-    ``min_lines`` lines begin that occur in several places."""
-    ranks = _ranked(_line_ids(keyed))
-    length = 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        ahead = Window.partitionBy("key").orderBy("line").rangeBetween(step, step)
-        ranks = _ranked(ranks.select("key", "line", F.col("rank").alias("a"),
-                                     F.max("rank").over(ahead).alias("b")).where("b is not null"))
-        length += step
-    return ranks.select("key", "line", "later")
-
-
-def repeated_runs(keyed: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    kept = suffixes.drop("a", "b").schema
+    return ordered.mapInArrow(ranks, StructType(kept.fields).add("rank", "long").add("later", "boolean"))
+
+
+def later_copies(keyed: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(key, line, length)`` for every line of ``keyed(key, text)`` at which
+    ``length`` lines begin that an earlier place holds too: ``min_lines`` of them, or
+    fewer with ``min_words`` words.  A line may begin copies of several lengths."""
+    ranks = _ranked(_line_ids(keyed).withColumn("run_words", F.col("words")))
+    following = Window.partitionBy("key").orderBy("line").rangeBetween(1, 1)
+    copies = []
+    for length in range(1, min_lines + 1):
+        counts = F.lit(True) if length == min_lines else F.col("run_words") >= min_words
+        # Ranks are told by partition number, which a union would change: store them first.
+        copies.append(ranks.where(F.col("later") & counts)
+                      .select("key", "line", F.lit(length).alias("length")).checkpoint())
+        if length < min_lines:
+            ranks = _ranked(ranks.select(
+                "key", "line", "words", (F.col("words") + F.max("run_words").over(following)).alias("run_words"),
+                F.col("rank").alias("a"), F.max("rank").over(following).alias("b")).where("b is not null"))
+    return reduce(DataFrame.unionAll, copies)
+
+
+def repeated_runs(keyed: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """``(key, start, end)``: the maximal runs of lines, numbered without blank
     ones, that repeat lines of an earlier place."""
-    order = Window.partitionBy("key").orderBy("line")
-    return (repeated_lines(keyed, min_lines).where("later")
-            .withColumn("gap", (F.col("line") - F.lag("line").over(order) > min_lines).cast("int"))
+    order = Window.partitionBy("key").orderBy("line", "length")
+    covered = F.max(F.col("line") + F.col("length")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (later_copies(keyed, min_lines, min_words)
+            .withColumn("gap", (F.col("line") > covered).cast("int"))
             .withColumn("run", F.sum(F.coalesce("gap", F.lit(0))).over(order))
             .groupBy("key", "run").agg(F.min("line").alias("start"),
-                                       (F.max("line") + min_lines).alias("end")).drop("run"))
+                                       F.max(F.col("line") + F.col("length")).alias("end")).drop("run"))
 
 
 @F.pandas_udf(StringType())
@@ -141,7 +156,7 @@ def without_runs(text: str | None, runs: list[dict] | None) -> str | None:
     return "\n".join(out)
 
 
-def mark_repeats(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def mark_repeats(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """Each row of ``docs`` as ``row``, with its repeated ``runs`` (null without
     any) and ``kept_text``.
 
@@ -153,17 +168,17 @@ def mark_repeats(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
     texts = docs.select(document_key().alias("key"), F.col("text").cast("string").alias("text"))
-    runs = (repeated_runs(texts.where("text like '%\n%'"), min_lines).groupBy("key")
+    runs = (repeated_runs(texts, min_lines, min_words).groupBy("key")
             .agg(F.collect_list(F.struct("start", "end")).alias("runs")))
     return (keyed.join(runs, "key", "left").drop("key").withColumn(
         "kept_text", F.when(F.col("runs").isNull(), F.col("row.text"))
         .otherwise(_without_runs("row.text", "runs"))))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without repeated runs of lines; a document of which nothing but
     blank lines is left goes as well."""
-    marked = mark_repeats(docs, min_lines)
+    marked = mark_repeats(docs, min_lines, min_words)
     return (marked.where(F.col("runs").isNull() | (F.trim(F.translate("kept_text", "\n", "")) != ""))
             .withColumn("row", F.when(F.col("runs").isNull(), F.col("row"))
                         .otherwise(F.col("row").withField("text", F.col("kept_text"))))

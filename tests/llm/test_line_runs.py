@@ -7,6 +7,7 @@ import random
 import pytest
 
 from flightops.llm import line_runs
+from tests.llm.conftest import prose
 
 
 def plain_dedup(rows, size):
@@ -44,3 +45,14 @@ def test_odd_documents(spark, documents):
         [(1, "x\n" + text), (3, None), (4, ""), (5, "\n\n\n"), (None, "new"),
          (6, "same\nlines\nhere"), (6, "same\nlines\nhere")], key=str)
     assert line_runs.drop_repeated_lines(documents([])).count() == 0
+
+
+def test_long_paragraphs_count_as_runs(spark, documents):
+    long, half, other = (" ".join(prose(seed, n)) for seed, n in ((1, 50), (2, 25), (3, 25)))
+    unspaced = "".join(chr(0x4e00 + 7 * i) for i in range(100))
+    rows = [(1, f"a\n{long}\nb"), (2, f"c\n{long}\nd"), (3, long), (4, f"{half}\n{other}\ne"), (5, f"f\n\n{half}\n{other}"),
+            (6, half), (7, "a"), (8, unspaced), (9, f"g\n{unspaced}"), (10, f"{long}\n{half}\n{other}\nh")]
+    kept = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(documents(rows)).collect()}
+    expected = dict(rows) | {2: "c\nd", 5: "f\n", 9: "g", 10: "h"}
+    del expected[3]
+    assert kept == expected
