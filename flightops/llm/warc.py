@@ -70,10 +70,15 @@ def _member(data: memoryview, start: int) -> tuple[bytes, int]:
 
 def _parse(data: bytes | memoryview, start: int) -> tuple[dict, int]:
     """The record whose version line is at ``start``, and where it ends."""
-    head = bytes(data[start:start + CHUNK])
-    end = head.find(b"\r\n\r\n")
-    if not head.startswith(b"WARC/1.") or end < 0:
+    size = CHUNK
+    head = bytes(data[start:start + size])
+    if not head.startswith(b"WARC/1."):
         raise ValueError("no record header")
+    while (end := head.find(b"\r\n\r\n")) < 0:
+        if len(head) < size:
+            raise ValueError("record header does not end")
+        size *= 2
+        head = bytes(data[start:start + size])
     fields = {}
     for line in head[:end].split(b"\r\n")[1:]:
         name, _, value = line.partition(b":")

@@ -39,3 +39,10 @@ def test_salvage_recovers_all_other_records():
         assert sum(r["length"] for r in rows) == len(data)
     assert list(warc.salvage(b"")) == []
     assert [r["length"] for r in warc.salvage(b"junk")] == [4]
+
+
+def test_header_of_any_length():
+    urls = ["http://x/" + "a" * n for n in (warc.CHUNK, 5 * warc.CHUNK, 3)]
+    blocks = [warc.record(i, url, b"text", None, DATE) for i, url in enumerate(urls)]
+    for data in (b"".join(blocks), b"".join(map(gzip.compress, blocks))):
+        assert [r.get("target_uri") for r in warc.salvage(data)] == urls
