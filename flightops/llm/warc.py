@@ -3,7 +3,8 @@
 The writer makes one gzip member per record, through Spark's own file output.
 The reader checks every record; after a failure it looks for the next gzip
 member or version line that holds a valid record, goes on there, and reports the
-bytes in between as a quarantined gap.
+bytes in between as a quarantined gap.  A member may hold many records: those
+before and after a damaged one are kept, as far as the member can be unpacked.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ RECORD_ID = "urn:page:"
 # A gzip member without content, which may stand between any two members.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 CHUNK = 1 << 16
+TRUNCATED = "truncated gzip member"
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 
 RECORDS = ("file string, offset long, length long, problem string, record_type string, "
@@ -56,20 +58,60 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return b"\r\n".join([VERSION, *lines, b"", block, b"", b""])
 
 
-def _member(data: memoryview, start: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``start``, checksum verified."""
+def _member(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """Content and end of the gzip member at ``start``; of a damaged one, what
+    could be unpacked, where that stopped, and why."""
     unpack, out, place = zlib.decompressobj(31), [], start
-    while not unpack.eof:
-        chunk = data[place:place + CHUNK]
-        if not chunk:
-            raise ValueError("truncated gzip member")
-        out.append(unpack.decompress(chunk))
-        place += len(chunk)
-    return b"".join(out), place - len(unpack.unused_data)
-
-
-def _parse(data: bytes | memoryview, start: int) -> tuple[dict, int]:
-    """The record whose version line is at ``start``, and where it ends."""
+    try:
+        while not unpack.eof:
+            chunk = data[place:place + CHUNK]
+            if not chunk:
+                return b"".join(out), place, TRUNCATED
+            out.append(unpack.decompress(chunk))
+            place += len(chunk)
+        return b"".join(out), place - len(unpack.unused_data), None
+    except zlib.error as error:
+        problem = str(error)
+    # The failed call returned nothing of its chunk: unpack that byte by byte.
+    unpack = zlib.decompressobj(31)
+    for done in range(start, place, CHUNK):
+        unpack.decompress(data[done:done + CHUNK])
+    try:
+        while True:
+            out.append(unpack.decompress(data[place:place + 1]))
+            place += 1
+    except zlib.error:
+        return b"".join(out), place, problem
+
+
+def _packed_end(data: memoryview, start: int, stop: int, size: int) -> int:
+    """Where the first ``size`` unpacked bytes of the gzip member at ``start`` end."""
+    unpack = zlib.decompressobj(31)
+    unpack.decompress(data[start:stop], size)
+    return stop - len(unpack.unconsumed_tail)
+
+
+def _unpacked(data: memoryview, start: int) -> tuple[list[dict], int, str | None]:
+    """Records and inner gaps of the gzip member at ``start``, where the last valid
+    record ends, and the problem of what follows it in the member."""
+    text, end, problem = _member(data, start)
+    rows = list(salvage(text))
+    if problem not in (None, TRUNCATED) and all("problem" not in r for r in rows):
+        # Something is damaged that no record's own check shows.  Of several records,
+        # those with a verified payload stay; a single one must be the damaged one.
+        rows = list(salvage(text, verified=True)) if len(rows) > 1 else []
+    if problem is None:
+        return rows, end, None
+    while rows and "problem" in rows[-1]:
+        rows.pop()
+    if rows:
+        end = _packed_end(data, start, end, rows[-1]["offset"] + rows[-1]["length"])
+    return rows, end if rows else start, problem
+
+
+def _parse(data: bytes | memoryview, start: int, verified: bool = False) -> tuple[dict, int]:
+    """The record whose version line is at ``start``, and where it ends.  With
+    ``verified``, a payload that no digest vouches for is a failure."""
     size = CHUNK
     head = bytes(data[start:start + size])
     if not head.startswith(b"WARC/1."):
@@ -95,6 +137,8 @@ def _parse(data: bytes | memoryview, start: int) -> tuple[dict, int]:
     kind, stated = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha1:")
     if kind != "revisit" and stated and stated != digest(payload):
         raise ValueError("payload digest differs")
+    if verified and (kind == "revisit" or not stated):
+        raise ValueError("damaged member, and no digest to check the record by")
     length = fields.get("x-payload-length", "")
     return {"record_type": kind, "record_id": fields.get("warc-record-id", "").strip("<>"),
             "target_uri": fields.get("warc-target-uri"),
@@ -104,34 +148,34 @@ def _parse(data: bytes | memoryview, start: int) -> tuple[dict, int]:
             "payload": None if kind == "revisit" else payload}, stop + 4
 
 
-def salvage(data: bytes) -> Iterator[dict]:
+def salvage(data: bytes, verified: bool = False) -> Iterator[dict]:
     """Every valid record of an archive, plain or compressed, with its ``offset``
-    and ``length``; and every gap, with the first ``problem`` met in it."""
+    and ``length``; and every gap, with the first ``problem`` met in it.  Records and
+    gaps inside one gzip member all carry the place of that member."""
     view, place, gap, problem = memoryview(data), 0, None, None
     while place < len(data):
-        found, end = [], place
+        fault = None
         try:
             if data[place:place + 2] == b"\x1f\x8b":
-                text, end = _member(view, place)
-                inner = 0
-                while inner < len(text):
-                    row, inner = _parse(text, inner)
-                    found.append(row)
+                found, end, fault = _unpacked(view, place)
             else:
-                row, end = _parse(view, place)
-                found.append(row)
-        except (ValueError, zlib.error) as error:
-            if gap is None:
-                gap, problem = place, str(error)
-            following = _NEXT.search(data, place + 1)
-            place = following.start() if following else len(data)
+                row, end = _parse(view, place, verified)
+                found = [row]
+        except ValueError as error:
+            found, end, fault = [], place, str(error)
+        if end > place:
+            if gap is not None:
+                yield {"offset": gap, "length": place - gap, "problem": problem}
+                gap = None
+            yield from (row | {"offset": place, "length": end - place} for row in found)
+        if fault is None:
+            place = end
             continue
-        if gap is not None:
-            yield {"offset": gap, "length": place - gap, "problem": problem}
-            gap = None
-        yield from ({"offset": place, "length": end - place} | row for row in found)
-        place = end
-    if gap is not None:
+        if gap is None:
+            gap, problem = end, fault
+        following = _NEXT.search(data, max(end, place + 1))
+        place = following.start() if following else len(data)
+    if gap is not None and gap < place:
         yield {"offset": gap, "length": place - gap, "problem": problem}
 
 

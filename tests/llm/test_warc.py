@@ -46,3 +46,25 @@ def test_header_of_any_length():
     blocks = [warc.record(i, url, b"text", None, DATE) for i, url in enumerate(urls)]
     for data in (b"".join(blocks), b"".join(map(gzip.compress, blocks))):
         assert [r.get("target_uri") for r in warc.salvage(data)] == urls
+
+
+def test_damage_inside_a_member_with_many_records():
+    # Made-up records in an archive compressed as a whole; some are damaged on purpose.
+    pick = random.Random(5)
+    blocks = [warc.record(i, f"http://x/{i}", pick.randbytes(2000), None, DATE) for i in range(200)]
+    revisit = warc.record(200, "http://x/200", b"", 0, DATE)
+    whole = b"".join([*blocks, revisit])
+    after = gzip.compress(warc.record(201, "u", b"after", None, DATE))
+    numbers = lambda data: [int(r["record_id"].split(":")[-1]) for r in warc.salvage(data) if "problem" not in r]
+    hurt = whole.replace(blocks[7], blocks[7][:-500] + b"?" + blocks[7][-499:])
+    for level in (0, 6):
+        assert numbers(gzip.compress(hurt, level) + after) == [i for i in range(202) if i != 7]
+        packed = gzip.compress(whole, level)
+        assert numbers(packed[:-8]) == list(range(201))
+        for cut in (packed[:len(packed) // 2], packed[:len(packed) // 2] + after):
+            found = numbers(cut)
+            assert found[:99] == list(range(99)) and len(found) == len(set(found)) <= 102
+            assert (201 in found) == (cut[-len(after):] == after)
+    wrong_sum = bytearray(gzip.compress(whole))
+    wrong_sum[-6] ^= 1
+    assert numbers(bytes(wrong_sum) + after) == [*range(200), 201]
