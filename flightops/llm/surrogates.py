@@ -3,7 +3,8 @@
 Emails, phone and card numbers, IP addresses, access tokens and people's names
 are found by their form.  Each gets one keyed surrogate of the same kind and
 format throughout the corpus: digits for digits, letters of the same script for
-letters, a first name of the same gender and script for a first name.  No two
+letters, a first name of the same gender and script for a first name.  Of names,
+only a listed first name with a surname is found; others stay in the text.  No two
 entities share a surrogate, and none equals an entity of the corpus.  Everything
 is built from SQL functions.
 """
@@ -29,8 +30,9 @@ FORMS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": r"(?:\d{1,3}\.){3}\d{1,3}",
     "token": r"[0-9a-fA-F]{32,64}",
-    "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}",
-    "phone": r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}",
+    "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}",
+    "phone": r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
+             r"|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{5,8}",
     "name": "(?:" + "|".join(n for names in FIRST_NAMES.values() for n in names) + r") \p{Lu}\p{Ll}+",
 }
 EDGES = r"(?<![\p{L}\d])(?:%s)(?![\p{L}\d])"

@@ -36,6 +36,17 @@ def test_mentions_are_replaced_consistently(spark, documents):
     assert surrogates.pseudonymise(documents([]), "k").count() == 0
 
 
+def test_national_phone_and_grouped_card_numbers(spark, documents):
+    rows = [(1, "555-123-4567"), (2, "0171 2345678"), (3, "3782 822463 10005"), (4, "(555) 123-4567"),
+            (5, "+49 171 2345678"), (6, "378282246310005"), (7, "on 2024-03-01, 120 000 of 2030")]
+    new = {r.row.doc_id: r.new_text for r in surrogates.pseudonymise(documents(rows), "k").collect()}
+    digits = {i: re.sub(r"\D", "", t) for i, t in new.items()}
+    for i, text in rows[:6]:
+        assert new[i] != text and re.sub(r"\d", "0", new[i]) == re.sub(r"\d", "0", text)
+    assert digits[1] == digits[4] and digits[2][-10:] == digits[5][-10:] and digits[3] == digits[6]
+    assert new[7] == rows[6][1]
+
+
 def test_surrogates_stay_distinct_in_a_small_space(spark):
     # 26 one-letter addresses at one-letter hosts crowd the space of their format.
     checkpoint_dir(spark)
