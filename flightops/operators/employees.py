@@ -4,13 +4,19 @@ and the maintenance roster."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from flightops.functions.keys import code_key
 from flightops.functions.timecalc import TimeLike, month_boundaries, parse_text_date, date_lit
 from flightops.operators.sequence import with_next
+from flightops.schema import SCHEMAS
 
 EMPLOYEE_COLUMNS = ("employee_id", "home_airport", "first_name", "last_name", "start_date",
                     "job_code")
+# The employee table that change rows are merged into.
+EMPLOYEE_TABLE = StructType([
+    *[SCHEMAS["employee_changes"][c] for c in EMPLOYEE_COLUMNS],
+    StructField("last_change_seq", LongType()), StructField("last_changed_at", TimestampNTZType())])
 # Chunk width of the change sequence when ordering versions of one employee.
 HISTORY_CHUNK = 1_000_000
 

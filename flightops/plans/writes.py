@@ -15,9 +15,11 @@ from flightops.functions.crypto import read_key
 from flightops.functions.timecalc import TimeLike
 from flightops.operators import employees, encryption, integrity
 from flightops.schema import SCHEMAS
-from flightops.session import checkpoint_dir, path_exists, work_dir
-from flightops.sources import layout, publish
+from flightops.plans.jobs import SNAPSHOT_AS_OF
+from flightops.session import checkpoint_dir, work_dir
+from flightops.sources import archive, layout, publish
 from flightops.sources.tables import read_table, read_tables, stream_table, table_path
+from flightops.sources.versions import TableStore
 from flightops.streaming import roster as roster_stream
 from flightops.streaming import totals
 
@@ -25,24 +27,27 @@ from flightops.streaming import totals
 WINDOW_START = "2024-03-01 00:00:00"
 WINDOW_END = "2024-03-08 00:00:00"
 TICKET_BUCKETS = 8
+# Flights that arrived before this moment are archived.
+ARCHIVE_BEFORE = "2024-01-01 00:00:00"
 
 
-def integrity_violations(spark: SparkSession, path: str) -> DataFrame:
-    return integrity.integrity_violations(publish.read_extracts(spark, path))
+def integrity_violations(spark: SparkSession, path: str, as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
+    return integrity.integrity_violations(publish.read_extracts(spark, path, as_of))
 
 
 def load_airline_tables(spark: SparkSession, path: str, database: str = "airline",
-                        location: str | None = None) -> DataFrame:
+                        location: str | None = None, as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
     checkpoint_dir(spark)
     return publish.load_airline_tables(spark, path, database,
-                                       location or work_dir(spark, "airline-db"))
+                                       location or work_dir(spark, "airline-db"), as_of)
 
 
-def quarantine_invalid_rows(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def quarantine_invalid_rows(spark: SparkSession, path: str, out: str | None = None,
+                            as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
     """Write the kept and the quarantined rows of every table; return counts."""
     out = out or work_dir(spark, "quarantine")
     annotated = {name: df.checkpoint() for name, df in
-                 integrity.quarantine_split(publish.read_extracts(spark, path)).items()}
+                 integrity.quarantine_split(publish.read_extracts(spark, path, as_of)).items()}
     for name, df in annotated.items():
         bad = F.size("violations") > 0
         df.where(~bad).drop("violations").write.mode("overwrite").parquet(f"{out}/kept/{name}")
@@ -67,26 +72,19 @@ def deduplicate_tickets(spark: SparkSession, path: str, out: str | None = None)
 def merge_into_employee_table(spark: SparkSession, changes: DataFrame, table: str) -> DataFrame:
     """Upsert change rows into the versioned employee table at ``table``.
 
-    Each merge writes a new ``version`` partition holding the whole current
-    table; readers take the largest version.  A table that is there but cannot
-    be read fails the merge.
+    Each merge writes the whole current table to a new folder and publishes it in
+    one step; a merge that stops before leaves the table as it was.
     """
-    current = version = None
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table)
-        version = stored.agg(F.max("version")).first()[0]
-        current = stored.where(F.col("version") == F.lit(version)).drop("version")
-    merged = employees.merge_employee_changes(changes, current).checkpoint()
-    nxt = 0 if version is None else version + 1
-    (merged.withColumn("version", F.lit(nxt)).write.mode("append")
-     .partitionBy("version").parquet(table))
-    return current_employee_table(spark, table)
+    store = TableStore(spark, table)
+    version = store.latest()
+    current = current_employee_table(spark, table, version) if version else None
+    rows = store.stage("employees", employees.merge_employee_changes(changes, current))
+    return current_employee_table(spark, table, store.commit({"employees": [rows]}, version))
 
 
-def current_employee_table(spark: SparkSession, table: str) -> DataFrame:
-    stored = spark.read.parquet(table)
-    version = stored.agg(F.max("version")).first()[0]
-    return stored.where(F.col("version") == F.lit(version)).drop("version")
+def current_employee_table(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
+    """The employee table at ``table``, by default in its newest version."""
+    return TableStore(spark, table).read("employees", employees.EMPLOYEE_TABLE, version)
 
 
 def merge_employee_changes(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
@@ -117,6 +115,20 @@ def stream_employee_table(spark: SparkSession, path: str, table: str | None = No
     return current_employee_table(spark, table)
 
 
+def archive_old_flights(spark: SparkSession, path: str, cutoff: TimeLike = ARCHIVE_BEFORE,
+                        store: str | None = None) -> DataFrame:
+    """Move flights that arrived before ``cutoff``, with their tickets and crew duties, to
+    an archive by month; return its rows per table and month.
+
+    ``store`` is a table store.  A new one starts with the extracts under ``path`` as its
+    live tables; those files are only read.
+    """
+    tables = TableStore(spark, store or work_dir(spark, "flight-archive"))
+    if not tables.latest():
+        tables.commit({name: [table_path(path, name)] for name in archive.TABLES}, 0)
+    return archive.archived_rows(tables, archive.archive_flights(tables, cutoff))
+
+
 def backfill_maintenance_workers(spark: SparkSession, path: str,
                                  roster_path: str | None = None) -> DataFrame:
     """Append missing current maintenance employees to the roster table."""

@@ -97,11 +97,12 @@ LOAD_ORDER = (
 )
 
 
-# SQL of the values for columns that an extract or batch omits.
+# SQL of the values for columns that an extract or batch omits; ``{as_of}`` is the
+# moment that the job is given.
 DEFAULTS = {
     "crew_duties": {"pilot": "false"},
     "mechanics": {"maintenance_level": "1"},
-    "service_requests": {"creation_date": "current_date()"},
+    "service_requests": {"creation_date": "DATE'{as_of:%Y-%m-%d}'"},
 }
 
 # Extracts that only reports read; loading and publishing leave them out.
