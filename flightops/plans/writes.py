@@ -42,6 +42,12 @@ def load_airline_tables(spark: SparkSession, path: str, database: str = "airline
                                        location or work_dir(spark, "airline-db"), as_of)
 
 
+def load_vendors_licenses_tasks(spark: SparkSession, path: str, database: str = "airline_details",
+                                location: str | None = None) -> DataFrame:
+    checkpoint_dir(spark)
+    return publish.load_details(spark, path, database, location or work_dir(spark, "details-db"))
+
+
 def quarantine_invalid_rows(spark: SparkSession, path: str, out: str | None = None,
                             as_of: TimeLike = SNAPSHOT_AS_OF) -> DataFrame:
     """Write the kept and the quarantined rows of every table; return counts."""

@@ -105,7 +105,7 @@ DEFAULTS = {
     "service_requests": {"creation_date": "DATE'{as_of:%Y-%m-%d}'"},
 }
 
-# Extracts that only reports read; loading and publishing leave them out.
+# Vendors, pilot licences and maintenance tasks, which load by themselves.
 DETAIL_SCHEMAS: dict[str, T.StructType] = {
     "licenses": T.StructType([
         _f("license_number", T.LongType()), _f("pilot_id", T.LongType()),
@@ -229,3 +229,26 @@ RULES: dict[str, TableRules] = {
         ),
     ),
 }
+
+# Rules of the tables that load by themselves, and of the orders that refer to them.
+DETAIL_RULES: dict[str, TableRules] = {
+    "parts_sellers": TableRules(
+        key=("vendor_id",), nullable=frozenset({"state", "postal_code"}),
+        lengths=_lengths(name=50, city=50, state=50, postal_code=50, country=50),
+    ),
+    "licenses": TableRules(
+        key=("license_number",), nullable=frozenset(), lengths=_lengths(manufacturer=50, model=50),
+        references=(Reference("pilot_id", "employee_changes", "employee_id"),),
+    ),
+    "maintenance_tasks": TableRules(
+        key=("task_id",), nullable=frozenset(), lengths=_lengths(description=255),
+        references=(
+            Reference("mechanic_id", "mechanics", "employee_id"),
+            Reference("service_request", "service_requests", "request_number"),
+        ),
+    ),
+    "parts_orders": TableRules(
+        key=("order_id",), has_primary_key=False, nullable=frozenset(SCHEMAS["parts_orders"].names), lengths={},
+        references=(Reference("vendor_id", "parts_sellers", "vendor_id"),),
+    ),
+}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flightops.functions.crypto import read_key
 from flightops.operators import employees, encryption, identity, integrity
 from flightops.plans import writes
-from flightops.schema import SCHEMAS
+from flightops.schema import DETAIL_SCHEMAS, SCHEMAS
 from flightops.sources import layout, publish
 from flightops.sources.tables import read_tables
 from flightops.streaming import roster as roster_stream
@@ -118,6 +118,37 @@ def test_load_publishes_clean_tables(spark, tmp_dir):
     assert jobs.fleet_status(spark, None, database="airline_test_ok").count() == 0
 
 
+def test_details_publish_together_or_not_at_all(spark, tmp_dir):
+    def extracts(folder, level):
+        rows = {"parts_sellers": [(1, "Vendor", "Town", None, None, "X")], "licenses": [(5, 7, "M", "A")] * 2,
+                "maintenance_tasks": [(3, 7, 9, "Changed a lamp", 10)]}
+        for name, found in rows.items():
+            spark.createDataFrame(found, DETAIL_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+        frame(spark, "mechanics", [(7, level)]).write.parquet(f"{folder}/mechanics.parquet")
+        frame(spark, "employee_changes", [(1, None, 7, "AAA", "A", "B", "2020-1-1", "M")]).write.parquet(
+            f"{folder}/employee_changes.parquet")
+        frame(spark, "service_requests", [(9, "N1", 1, 1, "x", None, None)]).write.parquet(
+            f"{folder}/service_requests.parquet")
+        frame(spark, "parts_orders", [(1, None, 1, None, None, None)]).write.parquet(f"{folder}/parts_orders.parquet")
+
+    extracts(f"{tmp_dir}/in", 1)
+    load = lambda folder: writes.load_vendors_licenses_tasks(spark, folder, "details_test", f"{tmp_dir}/db")
+    assert load(f"{tmp_dir}/in").count() == 0
+    assert [spark.table(f"details_test.{t}").count() for t in DETAIL_SCHEMAS] == [1, 1, 1]
+    # One missing vendor leaves all published tables as they were; a mended batch replaces them.
+    frame(spark, "parts_orders", [(2, None, 4, None, None, None)]).write.mode("append").parquet(
+        f"{tmp_dir}/in/parts_orders.parquet")
+    spark.createDataFrame([(6, 7, "M", "A")], DETAIL_SCHEMAS["licenses"]).write.mode("append").parquet(
+        f"{tmp_dir}/in/licenses.parquet")
+    [fault] = load(f"{tmp_dir}/in").collect()
+    assert tuple(fault) == ("parts_orders", "foreign_key", "vendor_id", "2", "4")
+    assert spark.table("details_test.licenses").count() == 1
+    spark.createDataFrame([(4, "Late", "Town", None, None, "X")], DETAIL_SCHEMAS["parts_sellers"]).write.mode(
+        "append").parquet(f"{tmp_dir}/in/parts_sellers.parquet")
+    assert load(f"{tmp_dir}/in").count() == 0
+    assert [spark.table(f"details_test.{t}").count() for t in ("parts_sellers", "licenses")] == [2, 2]
+
+
 def test_append_is_all_or_nothing(spark, tmp_dir):
     target_path = f"{tmp_dir}/tickets"
     flights = frame(spark, "flights", [
