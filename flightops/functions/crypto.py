@@ -44,3 +44,12 @@ def decrypt_or_fail(cipher: Column, key: DataFrame, what: str = "value") -> Colu
     return (F.when(cipher.isNull(), F.lit(None).cast("string"))
             .when(plain.isNull(), F.raise_error(F.lit(f"cannot decrypt {what}")).cast("string"))
             .otherwise(F.decode(plain, "UTF-8")))
+
+
+def search_token(text: Column, key: DataFrame) -> Column:
+    """A keyed hash of UTF-8 text, equal for equal texts, by which encrypted values can be
+    looked up.  Nobody without ``key`` can compute it, not even from a short list of
+    possible texts; how often each value occurs does show.  Hashing twice keeps a hash
+    from being extended to longer texts."""
+    secret = key_column(key)
+    return F.sha2(F.concat(secret, F.encode(F.sha2(F.concat(secret, F.encode(text, "UTF-8")), 256), "UTF-8")), 256)

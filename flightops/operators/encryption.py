@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from flightops.functions.crypto import decrypt_or_fail, decrypt_text, encrypt_text
+from flightops.functions.crypto import decrypt_or_fail, decrypt_text, encrypt_text, search_token
 
 MIGRATED_COLUMNS = ("ticket_number", "flight_number", "price", "first_name", "last_name",
                     "reservation_id", "encrypted_dob")
 
 
-def encrypt_birth_dates(tickets: DataFrame, key: DataFrame) -> DataFrame:
+def _iso(date: str) -> Column:
+    return F.date_format(date, "yyyy-MM-dd")
+
+
+def encrypt_birth_dates(tickets: DataFrame, key: DataFrame, search_key: DataFrame | None = None) -> DataFrame:
     """Tickets with ``birth_date`` replaced by ``encrypted_dob``: AES-256
-    ciphertext of the date's ISO text (yyyy-MM-dd)."""
-    iso = F.date_format("birth_date", "yyyy-MM-dd")
-    return tickets.withColumn("encrypted_dob", encrypt_text(iso, key)).select(*MIGRATED_COLUMNS)
+    ciphertext of the date's ISO text (yyyy-MM-dd).  With a ``search_key``, which should
+    differ from ``key``, ``dob_token`` makes equal dates findable."""
+    tokens = {"dob_token": search_token(_iso("birth_date"), search_key)} if search_key is not None else {}
+    return tickets.withColumns({"encrypted_dob": encrypt_text(_iso("birth_date"), key), **tokens}).select(
+        *MIGRATED_COLUMNS, *tokens)
+
+
+def find_by_birth_date(migrated: DataFrame, dates: DataFrame, key: DataFrame, search_key: DataFrame) -> DataFrame:
+    """Passengers whose birth date is among ``dates(birth_date)``.
+
+    Rows are found by their token, so only those are decrypted.  Repeated dates and NULLs
+    change nothing; with another search key than the stored one nothing is found.
+    """
+    tokens = dates.select(search_token(_iso("birth_date"), search_key).alias("dob_token")).distinct()
+    found = migrated.join(tokens, "dob_token", "left_semi")
+    return found.select("ticket_number", "flight_number", "first_name", "last_name",
+                        F.try_to_date(decrypt_text(F.col("encrypted_dob"), key), "yyyy-MM-dd").alias("decrypted_dob"))
 
 
 def decrypt_birth_dates(migrated: DataFrame, key: DataFrame) -> DataFrame:

@@ -259,6 +259,11 @@ def nearest_airports(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
     return network.nearest_airports(t["airports"], k)
 
 
+def diversion_airports(spark: SparkSession, path: str, max_km: float = 300.0) -> DataFrame:
+    t = read_tables(spark, path)
+    return network.diversion_airports(t["flights"], t["airports"], max_km)
+
+
 def airport_min_hops(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return network.airport_min_hops(t["flights"])

@@ -9,6 +9,9 @@ job returns what it wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flightops.functions.crypto import read_key
@@ -169,7 +172,20 @@ def stream_flight_revenue(spark: SparkSession, path: str, sink: str | None = Non
     query = totals.stream_flight_revenue(spark, table_path(path, "tickets"), sink,
                                          checkpoint or f"{sink}-checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    return totals.read_totals(spark, sink, "flight_number")
+
+
+def stream_completed_revenue(spark: SparkSession, path: str, as_of: TimeLike = SNAPSHOT_AS_OF,
+                             sink: str | None = None, checkpoint: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the streams of flights and tickets over all files that have arrived; return
+    the totals of every flight completed by ``as_of``."""
+    sink = sink or work_dir(spark, "completed-revenue-stream")
+    query = totals.stream_completed_revenue(
+        spark, table_path(path, "flights"), table_path(path, "tickets"), sink, checkpoint or f"{sink}-checkpoint",
+        max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    return totals.read_completed_revenue(spark, sink, as_of)
 
 
 def stream_service_backlog(spark: SparkSession, path: str, sink: str | None = None,
@@ -178,7 +194,7 @@ def stream_service_backlog(spark: SparkSession, path: str, sink: str | None = No
     query = totals.stream_service_backlog(spark, table_path(path, "service_requests"), sink,
                                           checkpoint or f"{sink}-checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    return totals.read_totals(spark, sink, "plane")
 
 
 def cluster_flights_by_time(spark: SparkSession, path: str, out: str | None = None,
@@ -215,12 +231,13 @@ def export_flight_manifests(spark: SparkSession, path: str, out: str | None = No
 
 
 def migrate_ticket_birth_dates(spark: SparkSession, path: str, key_path: str,
-                               out: str | None = None) -> DataFrame:
+                               out: str | None = None, search_key_path: str | None = None) -> DataFrame:
     """Write tickets with encrypted birth dates to a new location; the source
-    is left untouched."""
+    is left untouched.  With a second key, the dates can be searched for."""
     out = out or work_dir(spark, "tickets-encrypted")
-    migrated = encryption.encrypt_birth_dates(read_table(spark, path, "tickets"),
-                                              read_key(spark, key_path))
+    migrated = encryption.encrypt_birth_dates(
+        read_table(spark, path, "tickets"), read_key(spark, key_path),
+        read_key(spark, search_key_path) if search_key_path else None)
     migrated.write.mode("error").parquet(out)
     return spark.read.parquet(out)
 
@@ -230,6 +247,14 @@ def decrypt_birth_dates(spark: SparkSession, migrated_path: str, key_path: str)
                                           read_key(spark, key_path))
 
 
+def find_passengers_by_birth_date(spark: SparkSession, migrated_path: str, key_path: str, search_key_path: str,
+                                  dates: Iterable[dt.date]) -> DataFrame:
+    """Passengers born on one of ``dates``, from tickets migrated with a search key."""
+    sought = spark.createDataFrame([(d,) for d in dates], "birth_date date")
+    return encryption.find_by_birth_date(spark.read.parquet(migrated_path), sought, read_key(spark, key_path),
+                                         read_key(spark, search_key_path))
+
+
 def rotate_birth_date_key(spark: SparkSession, migrated_path: str, old_key_path: str,
                           new_key_path: str, out: str | None = None) -> DataFrame:
     """Write the tickets re-encrypted under the new key to a new location."""

@@ -166,3 +166,39 @@ def test_distances_can_be_filtered(spark, sf0001):
     for job, column in ((jobs.route_revenue, "route_km"), (jobs.airport_distance_matrix, "distance_km")):
         rows = job(spark, sf0001).where(f"{column} < 500").collect()
         assert rows and all(r[column] < 500 for r in rows)
+
+
+def test_diversion_airports_match_dense_sampling(spark):
+    """Against the distance to many points of each arc, over invented airports that also lie
+    near a pole, around the 180th meridian and on one spot."""
+    import numpy as np
+    from flightops.schema import SCHEMAS
+    from tests.geodesic_reference import vincenty_km
+    pick = np.random.default_rng(4)
+    spots = [(round(float(la), 3), round(float(lo), 3)) for la, lo in zip(pick.uniform(50, 62, 40), pick.uniform(-12, 12, 40))]
+    spots += [(88.0, 10.0), (87.0, -150.0), (-3.0, 179.0), (-4.0, -179.5), (-3.5, 179.9), (51.0, 3.0), (51.0, 3.0)]
+    codes = [f"{chr(65 + i // 26)}{chr(65 + i % 26)}X" for i in range(len(spots))]
+    airports = spark.createDataFrame([(c, c, None, None, None, None, "X", *s) for c, s in zip(codes, spots)], SCHEMAS["airports"])
+    pairs = [(int(a), int(b)) for a, b in pick.integers(0, 40, (25, 2))] + [(40, 41), (42, 43), (45, 46), (3, 3)]
+    flights = spark.createDataFrame([(codes[a].lower() + " ", codes[b]) for a, b in pairs] + [(codes[0], "???")],
+                                    "origin string, destination string")
+
+    def unit(place):
+        lat, lon = np.radians(place)
+        return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+    want = {}
+    for a, b in {tuple(sorted(p)) for p in pairs if p[0] != p[1]}:
+        t = np.linspace(0, 1, 401)[:, None]
+        arc = unit(spots[a]) * (1 - t) + unit(spots[b]) * t
+        lats, lons = np.degrees(np.arctan2(arc[:, 2], np.hypot(arc[:, 0], arc[:, 1]))), np.degrees(np.arctan2(arc[:, 1], arc[:, 0]))
+        for c, place in enumerate(spots):
+            if c not in (a, b):
+                near = np.argsort(-(arc @ unit(place)) / np.linalg.norm(arc, axis=1))[:3]
+                km = min(vincenty_km(*place, lats[i], lons[i]) for i in near)
+                if km <= 302:
+                    want[codes[a], codes[b], codes[c]] = km
+    got = {tuple(r)[:3]: r.off_route_km for r in network.diversion_airports(flights, airports, 300.0).collect()}
+    assert len(got) > 100 and got.keys() <= want.keys()
+    assert all(abs(want[k] - km) < 1 for k, km in got.items())
+    assert all(want[k] > 299 for k in want.keys() - got.keys())

@@ -282,10 +282,53 @@ def test_flight_revenue_stream_restarts_without_double_counting(spark, tmp_dir):
     frame(spark, "tickets", [row, (2, 1, D("3.0000"), "A", "B", dt.date(1990, 1, 1), None)]) \
         .coalesce(1).write.mode("append").parquet(f"{feed}/a")
     totals.stream_flight_revenue(spark, f"{feed}/a", sink, ckpt).awaitTermination()
-    [r] = spark.read.parquet(sink).collect()
+    [r] = totals.read_totals(spark, sink, "flight_number").collect()
     assert (r.tickets_sold, r.revenue) == (2, D("5.0000"))
 
 
+def test_completed_revenue_in_any_order(spark, tmp_dir):
+    flight = lambda n, day: (n, "N1", "AAA", dt.datetime(2024, 1, 1), None, None, "BBB", dt.datetime(2024, 1, day), None, None)
+    ticket = lambda n, f, price: (n, f, D(price), "A", "B", dt.date(1990, 1, 1), None)
+    flights = [[flight(1, 5), flight(2, 20)], [flight(3, 6)], [flight(1, 5)]]
+    tickets = [[ticket(1, 1, "2.0000"), ticket(2, 3, "1.0000")], [ticket(1, 1, "2.0000"), ticket(9, 99, "5.0000")],
+               [ticket(3, 1, "4.0000"), ticket(1, 1, "3.0000"), ticket(4, 2, "7.0000")]]
+    for order in (1, -1):
+        folder = f"{tmp_dir}/{order}"
+        for some_flights, some_tickets in list(zip(flights, tickets[::order]))[::order]:
+            frame(spark, "flights", some_flights).coalesce(1).write.mode("append").parquet(f"{folder}/flights.parquet")
+            frame(spark, "tickets", some_tickets).coalesce(1).write.mode("append").parquet(f"{folder}/tickets.parquet")
+            # Each run restarts the stream where the last one ended.
+            got = writes.stream_completed_revenue(spark, folder, "2024-01-10", f"{folder}/sink", f"{folder}/progress", 1)
+        assert sorted((r.flight_number, r.tickets_sold, r.revenue) for r in got.collect()) == [
+            (1, 3, D("9.0000")), (3, 1, D("1.0000"))]
+    # A flight is published once the moment asked for lies behind its arrival.
+    from flightops.streaming import totals
+    assert totals.read_completed_revenue(spark, f"{folder}/sink", "2024-02-01").count() == 3
+
+
+def test_birth_dates_are_found_by_token(spark, tmp_dir):
+    # Keys made up for the test.
+    for name in ("key", "search", "other"):
+        with open(f"{tmp_dir}/{name}", "wb") as f:
+            f.write(os.urandom(32))
+    days = [dt.date(1990, 1, 1), dt.date(1991, 2, 3), dt.date(1990, 1, 1), None]
+    frame(spark, "tickets", [(i, 1, D("1.0000"), "A", "B", d, None) for i, d in enumerate(days)]).write.parquet(
+        f"{tmp_dir}/tickets.parquet")
+    out = f"{tmp_dir}/encrypted"
+    stored = writes.migrate_ticket_birth_dates(spark, tmp_dir, f"{tmp_dir}/key", out, f"{tmp_dir}/search")
+    tokens = {r.ticket_number: r.dob_token for r in stored.collect()}
+    assert tokens[0] == tokens[2] != tokens[1] and tokens[3] is None
+    find = lambda key, dates: writes.find_passengers_by_birth_date(spark, out, f"{tmp_dir}/key", f"{tmp_dir}/{key}", dates)
+    found = find("search", [days[0], days[0], None, dt.date(1800, 1, 1)])
+    assert sorted((r.ticket_number, r.decrypted_dob) for r in found.collect()) == [(0, days[0]), (2, days[0])]
+    assert find("search", []).count() == 0 and find("other", days).count() == 0
+    text = plan_text(found).lower()
+    physical = text.split("== physical plan ==")[1]
+    assert not any(open(f"{tmp_dir}/{k}", "rb").read().hex() in text for k in ("key", "search"))
+    # Only rows that were found are decrypted: the join comes first.
+    assert physical.index("aesdecrypt") < physical.index("join")
+
+
 def test_manifest_export_rerun_replaces_days(spark, small_path, tmp_dir):
     t = read_tables(spark, small_path)
     out = f"{tmp_dir}/manifests"
