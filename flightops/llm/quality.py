@@ -19,6 +19,8 @@ BUCKETS = 1 << 16
 # Ratios are whole millionths of a nat, so sums do not depend on their order.
 UNIT = 1_000_000
 MIN_SCORE = -0.1
+# Trusted documents that the likelihood ratio is learned from, at most.
+MAX_TRUSTED = 100_000
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -77,13 +79,15 @@ def _buckets(words: Column) -> Column:
         w, lambda x, i: place(x, F.get(w, i + 1))), 1, F.greatest(F.size(w) - 1, F.lit(0)))))
 
 
-def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def bucket_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
     """``(bucket, ratio)``, at most ``BUCKETS`` rows: the log likelihood ratio of
     trusted documents, those with an id in ``trusted(doc_id)``, against all.
     ``BUCKETS`` grams of the whole corpus are added to the trusted ones, so few
-    trusted documents say little."""
-    known = trusted.select("doc_id").distinct().withColumn("known", F.lit(1))
-    counts = (docs.select("doc_id", "text").join(known, "doc_id", "left")
+    trusted documents say little.  Of more than ``max_trusted`` ids, picked by a hash,
+    the rest count as ordinary; so the ids can be sent to the texts, which stay put."""
+    known = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+             .withColumn("known", F.lit(1)))
+    counts = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
               .select("known", F.explode(_buckets(text_words())).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("known").alias("good")))
     total = counts.agg(F.sum("raw").alias("raws"), F.sum("good").alias("goods"))

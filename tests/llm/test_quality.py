@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
+
+import pytest
 
 from flightops.llm import quality
 from tests.llm.conftest import prose
@@ -37,3 +41,25 @@ def test_documents_unlike_trusted_ones_go(spark, documents):
     for r in rows:
         assert r.kept == (r.doc_id is None or r.doc_id < 100), r
     assert quality.judged(documents([]), trusted).count() == 0
+
+
+def test_scores_match_plain_counts(spark, documents):
+    """The mean log likelihood ratio from counts in plain Python; only the bucket of each
+    word and pair is looked up."""
+    rows = [(i, " ".join(prose(i, 3 + i % 30, 40))) for i in range(60)] + [(60, None), (61, "lone")]
+    trusted = spark.createDataFrame([(i,) for i in range(0, 60, 4)], "doc_id long")
+    docs = documents(rows)
+    buckets = {r.doc_id: r.b for r in docs.select("doc_id", quality._buckets(quality.text_words()).alias("b")).collect()}
+    for i, text in rows:
+        words = (text or "").split()
+        assert len(buckets[i]) == max(2 * len(words) - 1, 0)
+    raw, good = (Counter(b for i, bs in buckets.items() if i in ids for b in bs)
+                 for ids in (buckets, set(range(0, 60, 4))))
+    n_raw, n_good = sum(raw.values()), sum(good.values())
+    size = quality.BUCKETS
+    ratio = {b: math.log((good[b] + size * raw[b] / n_raw) / (n_good + size) / (raw[b] / n_raw)) for b in raw}
+    for r in quality.judged(docs, trusted).collect():
+        expected = [ratio[b] for b in buckets[r.doc_id]]
+        assert r.score == (pytest.approx(sum(expected) / len(expected), abs=1e-6) if expected else None)
+    # With a bound, the other trusted documents count as ordinary.
+    assert quality.bucket_ratios(docs, trusted, 0).where("ratio <> 0").count() == 0
