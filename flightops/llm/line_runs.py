@@ -1,13 +1,13 @@
 """Deleting repeated runs of lines found by a suffix array over line ids.
 
 Every text is a sequence of line ids; a suffix is what follows from one line on.
-All suffixes are ranked by their first 1, 2, 3, ... lines with a distributed sort
-per round, each from the ranks of the round before, and those whose prefix occurs
-only once are dropped.  Suffixes of equal rank are one longest-common-prefix
-interval: a run of lines that occurs in several places.  It counts when it has
-``min_lines`` lines, or fewer with ``min_words`` words together, so that a long
-paragraph counts and a short heading does not.  The earliest place stays.  Places
-that overlap or follow each other merge into maximal runs.
+Prefix doubling sorts all suffixes by their first 1, 2, 4, ... lines, each round from
+the ranks of the round before, and drops those whose prefix occurs only once, until none
+is left.  Suffixes of equal rank are one longest-common-prefix interval: a run of lines
+that occurs in several places.  Two overlapping ranks tell runs of the lengths between.
+A run counts when it has ``min_lines`` lines, or fewer with ``min_words`` words together,
+so that a long paragraph counts and a short heading does not.  The earliest place stays.
+Places that overlap or follow each other merge into maximal runs.
 """
 
 from __future__ import annotations
@@ -44,6 +44,22 @@ def _line_ids(keyed: DataFrame) -> DataFrame:
                     F.xxhash64(F.lit(1), "content").alias("b")))
 
 
+def _compared(batches: Iterator[pa.RecordBatch], before: bool = False,
+              after: bool = False) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Every filled batch with its ``(a, b)`` pairs, and for each row whether it equals the
+    one before it; a last flag tells that of the row behind the batch.  ``before`` and
+    ``after`` are the flags at both ends.  Only two batches are held at a time."""
+    held = None
+    for batch in (b for b in batches if b.num_rows):
+        pairs = np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()])
+        begin = before if held is None else bool((pairs[:, 0] == held[1][:, -1]).all())
+        if held is not None:
+            yield held[0], held[1], np.append(held[2], begin)
+        held = batch, pairs, np.concatenate([[begin], (pairs[:, 1:] == pairs[:, :-1]).all(axis=0)])
+    if held is not None:
+        yield held[0], held[1], np.append(held[2], after)
+
+
 def _ranked(suffixes: DataFrame) -> DataFrame:
     """The ``suffixes`` that share ``(a, b)`` with another one, with ``(rank, later)``
     in its place.  ``rank`` follows the order of the pairs;
@@ -55,20 +71,17 @@ def _ranked(suffixes: DataFrame) -> DataFrame:
     ordered = (suffixes.repartitionByRange("a", "b", "key", "line").distinct()
                .sortWithinPartitions("a", "b", "key", "line").checkpoint())
 
-    def runs(batches: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        table = pa.Table.from_batches(batches)
-        pairs = np.stack([table["a"].to_numpy(), table["b"].to_numpy()])
-        changes = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
-        return table, pairs, np.concatenate([[0], np.flatnonzero(changes) + 1])
-
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = [b for b in batches if b.num_rows]
-        if filled:
-            _, pairs, begins = runs(filled)
-            yield pa.RecordBatch.from_pylist([{
-                "part": TaskContext.get().partitionId(), "n": pairs.shape[1],
-                "tail": int(begins[-1]), "first": pairs[:, 0].tolist(),
-                "last": pairs[:, -1].tolist()}])
+        n = tail = 0
+        first = last = None
+        for _, pairs, same in _compared(batches):
+            first = pairs[:, 0].tolist() if first is None else first
+            begins = np.flatnonzero(~same[:-1])
+            tail = n + int(begins[-1]) if len(begins) else tail
+            n, last = n + pairs.shape[1], pairs[:, -1].tolist()
+        if n:
+            yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "n": n, "tail": tail,
+                                               "first": first, "last": last}])
 
     schema = "part long, n long, tail long, first array<long>, last array<long>"
     parts = sorted(ordered.mapInArrow(edges, schema).collect())
@@ -85,44 +98,49 @@ def _ranked(suffixes: DataFrame) -> DataFrame:
         start += part["n"]
 
     def ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = [b for b in batches if b.num_rows]
-        if filled:
-            table, pairs, begins = runs(filled)
-            start, first_rank, from_before, into_next = known[TaskContext.get().partitionId()]
-            sizes = np.diff(np.append(begins, pairs.shape[1]))
-            values = begins + start
-            values[0] = first_rank
-            later = np.ones(pairs.shape[1], dtype=bool)
-            later[begins[1:]] = False
-            later[0] = from_before
-            shared = sizes > 1
-            shared[0] |= from_before
-            shared[-1] |= into_next
-            yield from (table.drop_columns(["a", "b"]).append_column("rank", pa.array(np.repeat(values, sizes)))
-                        .append_column("later", pa.array(later))
-                        .filter(pa.array(np.repeat(shared, sizes))).combine_chunks().to_batches())
+        place, rank, from_before, into_next = known.get(TaskContext.get().partitionId(), (0, 0, False, False))
+        for batch, _, same in _compared(batches, from_before, into_next):
+            # A rank is the place of the first equal pair, which may lie in an earlier batch.
+            values = np.where(same[:-1], 0, np.arange(place, place + batch.num_rows))
+            values[0] = rank if same[0] else place
+            values = np.maximum.accumulate(values)
+            place, rank = place + batch.num_rows, int(values[-1])
+            yield (batch.drop_columns(["a", "b"]).append_column("rank", pa.array(values))
+                   .append_column("later", pa.array(same[:-1])).filter(pa.array(same[:-1] | same[1:])))
 
     kept = suffixes.drop("a", "b").schema
-    return ordered.mapInArrow(ranks, StructType(kept.fields).add("rank", "long").add("later", "boolean"))
+    # Stored, since partition numbers tell the ranks and may change in a later plan.
+    return ordered.mapInArrow(ranks, StructType(kept.fields).add("rank", "long").add("later", "boolean")).checkpoint()
+
+
+def _lengthened(ranks: DataFrame, lines: int, count_words: bool) -> DataFrame:
+    """Suffixes told apart by ``lines`` more lines than in ``ranks``, which must not be more
+    than those ranks compare: by the rank of a line and that of the line so far behind."""
+    order = Window.partitionBy("key").orderBy("line")
+    behind = lambda c: F.max(c).over(order.rangeBetween(lines, lines))
+    words = (F.sum("words").over(order.rangeBetween(0, lines - 1)) + behind("run_words")) if count_words else F.lit(0)
+    return ranks.select("key", "line", "words", words.cast("long").alias("run_words"), F.col("rank").alias("a"),
+                        behind("rank").alias("b")).where("b is not null")
 
 
 def later_copies(keyed: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """``(key, line, length)`` for every line of ``keyed(key, text)`` at which
-    ``length`` lines begin that an earlier place holds too: ``min_lines`` of them, or
+    ``length`` lines begin that an earlier place holds too: ``min_lines`` of them or more, or
     fewer with ``min_words`` words.  A line may begin copies of several lengths."""
-    ranks = _ranked(_line_ids(keyed).withColumn("run_words", F.col("words")))
-    following = Window.partitionBy("key").orderBy("line").rangeBetween(1, 1)
-    copies = []
-    for length in range(1, min_lines + 1):
-        counts = F.lit(True) if length == min_lines else F.col("run_words") >= min_words
-        # Ranks are told by partition number, which a union would change: store them first.
-        copies.append(ranks.where(F.col("later") & counts)
-                      .select("key", "line", F.lit(length).alias("length")).checkpoint())
-        if length < min_lines:
-            ranks = _ranked(ranks.select(
-                "key", "line", "words", (F.col("words") + F.max("run_words").over(following)).alias("run_words"),
-                F.col("rank").alias("a"), F.max("rank").over(following).alias("b")).where("b is not null"))
-    return reduce(DataFrame.unionAll, copies)
+    # Splitting the texts is dear, and a sort by ranges reads its input twice.
+    lines = _line_ids(keyed).checkpoint()
+    ranks, length, copies = _ranked(lines.withColumn("run_words", F.col("words").cast("long"))), 1, []
+
+    def found(ranks: DataFrame, length: int) -> DataFrame:
+        counts = F.lit(True) if length >= min_lines else F.col("run_words") >= min_words
+        return ranks.where(F.col("later") & counts).select("key", "line", F.lit(length).alias("length"))
+
+    while not ranks.isEmpty():
+        copies.append(found(ranks, length))
+        for between in range(length + 1, min(2 * length, min_lines + 1)):
+            copies.append(found(_ranked(_lengthened(ranks, between - length, between < min_lines)), between))
+        ranks, length = _ranked(_lengthened(ranks, length, 2 * length < min_lines)), 2 * length
+    return reduce(DataFrame.unionAll, copies or [found(ranks, length)])
 
 
 def repeated_runs(keyed: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:

@@ -10,17 +10,20 @@ from flightops.llm import line_runs
 from tests.llm.conftest import prose
 
 
-def plain_dedup(rows, size):
-    """Drop every line inside a run of ``size`` lines that began earlier."""
+def plain_dedup(rows, size, words=10**9):
+    """Drop every line inside a run of ``size`` lines that began earlier, or of fewer with
+    ``words`` words."""
     seen, out = set(), {}
     for i, text in sorted(rows):
         lines = text.split("\n")
         filled = [k for k, line in enumerate(lines) if line.strip(" ")]
         gone = set()
-        for j in range(len(filled) - size + 1):
-            run = tuple(lines[k] for k in filled[j:j + size])
-            gone.update(filled[j:j + size] if run in seen else [])
-            seen.add(run)
+        for j in range(len(filled)):
+            for length in range(1, min(size, len(filled) - j) + 1):
+                run = tuple(lines[k] for k in filled[j:j + length])
+                counts = length == size or len(" ".join(run).split()) >= words
+                gone.update(filled[j:j + length] if run in seen and counts else [])
+                seen.add(run)
         out[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
     return out
 
@@ -35,6 +38,34 @@ def test_runs_match_plain_search(spark, documents, size):
     assert got == plain_dedup(rows, size)
 
 
+@pytest.mark.parametrize("size", [3, 6])
+def test_long_runs_of_few_lines_match_plain_search(spark, documents, size):
+    pick = random.Random(size)
+    lines = ["a", "b c", "d e f", "g h i j k", "", "l " * 8]
+    rows = [(i, "\n".join(pick.choice([*lines, f"u{pick.random()}"]) for _ in range(pick.randrange(1, 30))))
+            for i in range(60)]
+    rows.append((60, "\n".join(f"line {i % 700}" for i in range(3000))))
+    got = {r.row.doc_id: r.kept_text for r in line_runs.mark_repeats(documents(rows), size, 9).collect()}
+    assert got == plain_dedup(rows, size, 9)
+
+
+def test_sorted_pairs_are_ranked_across_batches_and_partitions(spark):
+    """One pair fills several partitions, and small batches cut others apart."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        pairs = [(5, 5)] * 150 + [(i // 3, 0) for i in range(60)] + [(1000 + i, 1) for i in range(40)]
+        rows = spark.createDataFrame([(a, b, i, 0) for i, (a, b) in enumerate(pairs)], "a long, b long, key long, line int")
+        ranked = line_runs._ranked(rows).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    order = sorted((p, i) for i, p in enumerate(pairs))
+    firsts = {}
+    for place, (pair, i) in enumerate(order):
+        firsts.setdefault(pair, (place, i))
+    assert {(r.key, r["rank"], r.later) for r in ranked} == {
+        (i, firsts[p][0], firsts[p][1] != i) for i, p in enumerate(pairs) if pairs.count(p) > 1}
+
+
 def test_odd_documents(spark, documents):
     text = "one\ntwo\nthree\nfour"
     rows = [(2, text), (1, "x\n" + text), (3, None), (4, ""), (5, "\n\n\n"), (None, text + "\nnew"),
