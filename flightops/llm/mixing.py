@@ -16,6 +16,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from flightops.llm.rows import document_key
 from flightops.session import checkpoint_dir
@@ -26,6 +27,7 @@ WEIGHTS = (1, 2, 3)
 # Documents that one rounding pass takes together.
 BLOCK_ROWS = 2_000
 NEWTON_STEPS = 60
+SOLVER_STEPS = 200
 
 
 def token_count():
@@ -58,6 +60,33 @@ def shared_targets(sizes: Mapping[str | None, int], weights: Sequence[int] = WEI
     return targets
 
 
+def _newton_step(gap: np.ndarray, weight: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Solve ``H x = gap`` by conjugate gradients.
+
+    ``H`` is the curvature of the dual: two constraints meet in it by the ``weight`` of
+    the cells that both touch.  Row i of ``places`` lists the constraints of cell i, so
+    the product with a vector needs no matrix.  The last place means no constraint.
+    """
+    def curve(x: np.ndarray) -> np.ndarray:
+        pull = weight * np.append(x, 0.0)[places].sum(axis=1)
+        return np.bincount(places.ravel(), np.repeat(pull, places.shape[1]), len(x) + 1)[:-1] + 1e-9 * x
+
+    # Scaling by the diagonal solves constraints that do not overlap in one go.
+    scale = 1 / np.maximum(np.bincount(places.ravel(), np.repeat(weight, places.shape[1]), len(gap) + 1)[:-1], 1e-9)
+    x, rest = np.zeros(len(gap)), gap.copy()
+    way = scaled = scale * rest
+    for _ in range(SOLVER_STEPS):
+        if not np.any(np.abs(rest) > 1e-12 * np.abs(gap).max()):
+            break
+        bent = curve(way)
+        length = (rest @ scaled) / (way @ bent)
+        x, left = x + length * way, rest - length * bent
+        scaled_left = scale * left
+        way = scaled_left + (left @ scaled_left) / (rest @ scaled) * way
+        rest, scaled = left, scaled_left
+    return x
+
+
 def balance(cells: DataFrame, targets: Mapping[str, Mapping[str | None, float]],
             max_copies: float = MAX_COPIES) -> DataFrame:
     """``cells`` with the ``rate`` that balances their ``tokens``.
@@ -66,40 +95,40 @@ def balance(cells: DataFrame, targets: Mapping[str, Mapping[str | None, float]],
     a value without a target is unconstrained.  Constraints of several columns
     may overlap.  Each step aggregates, in Spark, the tokens that the current
     duals take for every combination of constraints, so the driver holds one row
-    per combination, however many documents there are.
+    per combination, however many documents there are.  Targets that contradict each
+    other are met as nearly as the last step came.
     """
-    columns = list(targets)
-    places = {(c, v): i for i, (c, v) in enumerate((c, v) for c in columns for v in targets[c])}
-    wanted = np.array([targets[c][v] for c, v in places])
-    duals = np.zeros(len(places))
+    columns, spark = list(targets), cells.sparkSession
+    constraints = [(c, v) for c in columns for v in targets[c]]
+    wanted = np.array([targets[c][v] for c, v in constraints])
+    duals = np.zeros(len(constraints))
     top = math.log(max_copies)
 
-    def log_rate(duals: np.ndarray):
-        total = F.lit(0.0)
+    def with_duals(duals: np.ndarray) -> DataFrame:
+        """``cells`` with ``dual__place`` and ``dual__value`` of each constraint column."""
+        out = cells
         for c in columns:
-            for v in targets[c]:
-                total = total + F.when(F.col(c).eqNullSafe(F.lit(v)),
-                                       F.lit(float(duals[places[c, v]]))).otherwise(F.lit(0.0))
-        return total
-
-    for _ in range(NEWTON_STEPS):
-        exponent = log_rate(duals)
-        sums = (cells.groupBy(*columns)
-                .agg(F.sum(F.col("tokens") * F.exp(F.least(exponent, F.lit(top)))).alias("taken"),
-                     F.first(exponent).alias("exponent")).collect())
-        taken, curve = np.zeros(len(places)), np.zeros((len(places), len(places)))
-        for row in sums:
-            touched = [places[c, row[c]] for c in columns if (c, row[c]) in places]
-            taken[touched] += row["taken"]
-            if row["exponent"] <= top:
-                curve[np.ix_(touched, touched)] += row["taken"]
-        gap = wanted - taken
+            rows = [(v, i, float(duals[i])) for i, (name, v) in enumerate(constraints) if name == c]
+            schema = StructType([StructField("dual__key", cells.schema[c].dataType),
+                                 StructField(f"dual__place_{c}", LongType()), StructField(f"dual__value_{c}", DoubleType())])
+            out = out.join(F.broadcast(spark.createDataFrame(rows, schema)),
+                           F.col(c).eqNullSafe(F.col("dual__key")), "left").drop("dual__key")
+        return out
+
+    exponent = sum((F.coalesce(F.col(f"dual__value_{c}"), F.lit(0.0)) for c in columns), F.lit(0.0))
+    for _ in range(NEWTON_STEPS if constraints else 0):
+        sums = (with_duals(duals).groupBy(*[F.coalesce(f"dual__place_{c}", F.lit(len(constraints))) for c in columns])
+                .agg(F.sum(F.col("tokens") * F.exp(F.least(exponent, F.lit(top)))), F.first(exponent)).toPandas().to_numpy())
+        places, taken = sums[:, :-2].astype(np.int64), sums[:, -2].astype(float)
+        reached = np.bincount(places.ravel(), np.repeat(taken, len(columns)), len(constraints) + 1)[:-1]
+        gap = wanted - reached
         if np.all(np.abs(gap) <= 1e-9 * np.maximum(wanted, 1)):
             break
-        step = np.linalg.lstsq(curve + 1e-9 * np.eye(len(places)), gap, rcond=None)[0]
-        duals = duals + np.clip(step, -1, 1)
+        # Capped rates do not move with their duals.
+        duals = duals + np.clip(_newton_step(gap, np.where(sums[:, -1] <= top, taken, 0.0), places), -1, 1)
     # Rounded, so that the order in which sums were added cannot show.
-    return cells.withColumn("rate", F.exp(F.round(F.least(log_rate(duals), F.lit(top)), 7)))
+    return (with_duals(duals).withColumn("rate", F.exp(F.round(F.least(exponent, F.lit(top)), 7)))
+            .select(*cells.columns, "rate"))
 
 
 def whole_copies(rated: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:

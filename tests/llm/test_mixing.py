@@ -44,3 +44,17 @@ def test_copies_meet_targets(spark, documents):
     mix = mixing.mix_documents(docs)
     assert mix.columns == [*docs.columns, "copies"]
     assert mixing.mix_documents(documents([])).count() == 0
+
+
+def test_thousands_of_sources(documents):
+    rows = [(i, " ".join(prose(i, 3 + i % 17)), f"site{i % 5000}") for i in range(12_000)]
+    taken = mixing.mixed(documents(rows)).collect()
+    assert len(taken) == len(rows) and len({r.source for r in taken}) == 5000
+    assert sum(r.copies * r["size"] for r in taken) == pytest.approx(sum(r.target for r in {r.source: r for r in taken}.values()), rel=0.1)
+
+
+def test_targets_that_contradict_each_other(spark):
+    cells = spark.createDataFrame([("a", "x", 100)], "source string, lang string, tokens long")
+    [row] = mixing.balance(cells, {"source": {"a": 200.0}, "lang": {"x": 100.0}}).collect()
+    assert 1 <= row.rate <= 2
+    assert mixing.balance(cells, {}).first().rate == 1
