@@ -227,10 +227,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Archive the ``pages`` table and list what the archives hold per page."""
+    """Archive the ``pages`` table and list what the archives hold per page.  A page
+    without an id is listed without one."""
     archives = work_dir(spark, "archives")
     write_archives(spark.read.parquet(table_path(path, "pages")), archives)
-    number = lambda c: F.substring(c, len(RECORD_ID) + 1, 20).cast("long")
+    number = lambda c: F.substring(c, len(RECORD_ID) + 1, 20).try_cast("long")
     return read_archives(spark, archives).where("problem is null").select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))

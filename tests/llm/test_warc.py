@@ -20,6 +20,17 @@ def test_round_trip(spark, tmp_dir):
                        "revisit" if i in stored else "response", stored.get(i)) for i, _, h in rows}
 
 
+def test_pages_without_an_id(spark, tmp_dir):
+    pages = "page_id long, url string, html string"
+    spark.createDataFrame([(None, "u", "same"), (3, "u", "same"), (None, "u", "other"), (None, None, None)],
+                          pages).write.parquet(f"{tmp_dir}/pages.parquet")
+    rows = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, tmp_dir).collect()]
+    assert sorted(rows, key=str) == sorted([(None, 4, "revisit", 3), (3, 4, "response", None), (None, 5, "response", None),
+                                            (None, 0, "response", None)], key=str)
+    spark.createDataFrame([], pages).write.parquet(f"{tmp_dir}/none/pages.parquet")
+    assert warc.archived_pages(spark, f"{tmp_dir}/none").count() == 0
+
+
 def test_salvage_recovers_all_other_records():
     # Made-up records; one in three is damaged on purpose.
     pick = random.Random(3)
