@@ -11,7 +11,7 @@ is built from SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from flightops.llm.rows import document_key
 from flightops.session import checkpoint_dir
@@ -41,6 +41,10 @@ ANY = EDGES % "|".join(FORMS.values())
 PHONE_DIGITS = 10
 # After so many collisions a name or address gets another letter.
 PATIENCE = 8
+# Numbers of up to so many digits may all be in use.  If some still collide after so many
+# draws, all numbers of that length trade places instead.
+SHORT_DIGITS = 7
+DRAWS = 24
 
 
 def _kind(mention: Column) -> Column:
@@ -87,14 +91,26 @@ def _surrogate(key: str) -> Column:
         .otherwise(_like(entity, seed)))
 
 
+def _traded(crowded: DataFrame, key: str) -> DataFrame:
+    """``(kind, entity, surrogate)``: each of ``crowded(kind, digits, entity)`` takes the
+    place of the next one of its length, in an order that depends on ``key``.  A group has
+    at most as many rows as there are numbers of ``SHORT_DIGITS`` digits."""
+    order = Window.partitionBy("kind", "digits").orderBy(F.sha2(F.concat_ws("\x1f", F.lit(key), "entity"), 256), "entity")
+    first = F.first("entity").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return crowded.select("kind", "entity", F.coalesce(F.lead("entity").over(order), first).alias("surrogate"))
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``(kind, entity, surrogate)`` for distinct ``entities(kind, entity)``.
 
     Entities that drew the same surrogate, or one that is an entity itself, draw
-    again, all but the smallest of them, until none is left.
+    again, all but the smallest of them, until none is left.  Only where too few numbers
+    of some length are free do all entities of that length get each other's numbers; these
+    are still distinct, and nobody keeps their own.
     """
     taken = entities.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
     drawn = entities.withColumn("attempt", F.lit(0))
+    numbers = F.col("kind").isin("phone", "card") & (F.length("entity") <= SHORT_DIGITS)
     while True:
         drawn = drawn.withColumn("surrogate", _surrogate(key))
         first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("first"))
@@ -102,8 +118,13 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
                  .withColumn("again", F.col("real").isNotNull() | (F.col("entity") != F.col("first")))
                  .select("kind", "entity", "surrogate", "again",
                          (F.col("attempt") + F.col("again").cast("int")).alias("attempt")).checkpoint())
-        if drawn.where("again").isEmpty():
-            return drawn.select("kind", "entity", "surrogate")
+        stuck = numbers & F.col("again") & (F.col("attempt") >= DRAWS)
+        others = drawn.where(F.col("again") & ~stuck)
+        if others.isEmpty():
+            lengths = drawn.withColumn("digits", F.length("entity"))
+            full = F.broadcast(lengths.where(stuck).select("kind", "digits").distinct())
+            found = lengths.join(full, ["kind", "digits"], "left_anti").select("kind", "entity", "surrogate")
+            return found.unionByName(_traded(lengths.join(full, ["kind", "digits"], "left_semi"), key))
 
 
 def _written_like(mention: Column, kind: Column, surrogate: Column) -> Column:

@@ -54,3 +54,17 @@ def test_surrogates_stay_distinct_in_a_small_space(spark):
     rows = surrogates.assign_surrogates(spark.createDataFrame(names, "kind string, entity string"), "k").collect()
     drawn = {r.surrogate for r in rows}
     assert len(drawn) == len(rows) == len(names) and not drawn & {n for _, n in names}
+
+
+def test_numbers_of_a_full_format_trade_places(spark):
+    """Every one-digit number is in use, and nearly every two-digit one."""
+    used = [str(i) for i in range(10)] + [f"{i:02}" for i in range(97)] + ["12345", "9876543210"]
+    entities = spark.createDataFrame([(k, n) for k in ("phone", "card") for n in used], "kind string, entity string")
+    rows = surrogates.assign_surrogates(entities, "k").collect()
+    for kind in ("phone", "card"):
+        new = {r.entity: r.surrogate for r in rows if r.kind == kind}
+        assert new.keys() == {*used} and len({*new.values()}) == len(used)
+        assert all(a != b and len(a) == len(b) for a, b in new.items())
+        assert new["12345"] not in used
+    again = surrogates.assign_surrogates(entities.repartition(3), "k").collect()
+    assert sorted(map(str, rows)) == sorted(map(str, again))
