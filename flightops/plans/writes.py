@@ -20,7 +20,7 @@ from flightops.operators import employees, encryption, integrity
 from flightops.schema import SCHEMAS
 from flightops.plans.jobs import SNAPSHOT_AS_OF
 from flightops.session import checkpoint_dir, work_dir
-from flightops.sources import archive, layout, publish
+from flightops.sources import archive, erasure, layout, publish
 from flightops.sources.tables import read_table, read_tables, stream_table, table_path
 from flightops.sources.versions import TableStore
 from flightops.streaming import roster as roster_stream
@@ -30,7 +30,7 @@ from flightops.streaming import totals
 WINDOW_START = "2024-03-01 00:00:00"
 WINDOW_END = "2024-03-08 00:00:00"
 TICKET_BUCKETS = 8
-# Flights that arrived before this moment are archived.
+# Flights that arrived before this moment are archived, and their passengers erased.
 ARCHIVE_BEFORE = "2024-01-01 00:00:00"
 
 
@@ -138,6 +138,17 @@ def archive_old_flights(spark: SparkSession, path: str, cutoff: TimeLike = ARCHI
     return archive.archived_rows(tables, archive.archive_flights(tables, cutoff))
 
 
+def erase_expired_personal_data(spark: SparkSession, path: str, cutoff: TimeLike = ARCHIVE_BEFORE,
+                                store: str | None = None) -> DataFrame:
+    """Erase passengers of flights before ``cutoff`` and account holders without later
+    tickets; return the erased records.  A new ``store`` starts with the extracts under
+    ``path``, which are only read."""
+    tables = TableStore(spark, store or work_dir(spark, "erased"))
+    if not tables.latest():
+        tables.commit({name: [table_path(path, name)] for name in erasure.TABLES}, 0)
+    return erasure.erase_expired(tables, cutoff)
+
+
 def backfill_maintenance_workers(spark: SparkSession, path: str,
                                  roster_path: str | None = None) -> DataFrame:
     """Append missing current maintenance employees to the roster table."""

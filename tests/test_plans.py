@@ -7,6 +7,7 @@ import contextlib
 import inspect
 import io
 import os
+import re
 
 import pytest
 
@@ -57,3 +58,15 @@ def test_scans_read_only_needed_columns(spark, path):
 def test_block_booking_is_aggregated_before_the_shuffle(spark, path):
     plan = physical_plan(jobs.customer_activity(spark, path))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_tickets_of_one_booking_are_spread_by_the_plan(spark, path):
+    from flightops.operators.customers import BOOKING_PARTS
+    # Broadcasting small test tables would hide how large ones are shuffled.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(jobs.customer_reservations(spark, path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert BOOKING_PARTS > 1 and re.search(r"hashpartitioning\(reservation_id#\d+L, part#\d+", plan)

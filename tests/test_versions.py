@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from flightops.operators.changes import apply_changes, table_changes
 from flightops.plans import writes
 from flightops.schema import SCHEMAS
-from flightops.sources import archive, imports, publish
-from flightops.sources.tables import read_table
+from flightops.sources import archive, erasure, imports, key_index, publish
+from flightops.sources.tables import read_table, read_tables
 from flightops.sources.versions import TableStore
+from tests.test_plans import physical_plan
 
 NUMBER = "n long"
 
@@ -167,3 +168,48 @@ def test_changes_lead_from_one_version_to_the_other(spark):
     assert kinds(back, "inserted") == kinds(found, "deleted") and kinds(back, "deleted") == kinds(found, "inserted")
     assert table_changes(old, old, "id", ["name", "code"]).count() == 0
     assert table_changes(old.limit(0), new.limit(0), "id", ["name"]).count() == 0
+
+
+def test_erasing_changes_personal_data_only(spark, sf0001, tmp_dir):
+    before = {t: read_table(spark, sf0001, t) for t in erasure.TABLES}
+    found = writes.erase_expired_personal_data(spark, sf0001, store=f"{tmp_dir}/people")
+    store = TableStore(spark, f"{tmp_dir}/people")
+    after = {t: store.read(t, SCHEMAS[t]) for t in erasure.TABLES}
+    for table, key, personal in (("tickets", "ticket_number", ["first_name", "last_name", "birth_date"]),
+                                 ("account_holders", "customer_id", ["first_name", "last_name", "email",
+                                                                     "phone_country_code", "phone_number"])):
+        assert rows(before[table].drop(*personal)) == rows(after[table].drop(*personal))
+        gone = found.where(F.col("table_name") == table).select(F.col("row_key").alias(key))
+        assert gone.count() == after[table].where("first_name = 'erased'").select(key).distinct().count() > 0
+        if table == "account_holders":
+            assert rows(before[table].join(gone, key, "left_anti")) == rows(after[table].join(gone, key, "left_anti"))
+    erasure.erase_expired(store, writes.ARCHIVE_BEFORE)
+    assert all(rows(store.read(t, SCHEMAS[t])) == rows(after[t]) for t in erasure.TABLES)
+
+
+def test_indexed_appends_find_what_full_checks_find(spark, sf0001, tmp_dir):
+    t = read_tables(spark, sf0001)
+    tickets = t["tickets"]
+    stored, batch = tickets.where("ticket_number % 3 > 0"), tickets.where("ticket_number % 3 = 0 or ticket_number < 20")
+    store = TableStore(spark, f"{tmp_dir}/store")
+    store.commit({name: [store.stage(name, rows)] for name, rows in (
+        ("tickets", stored), ("flights", t["flights"]), ("bookings", t["bookings"]))}, 0)
+    with pytest.raises(ValueError, match="no index"):
+        key_index.append_indexed(store, batch, "tickets")
+    for table in ("tickets", "flights", "bookings"):
+        version = key_index.build_index(store, table)
+    stored.write.parquet(f"{tmp_dir}/plain")
+    full = publish.append_validated(spark, batch, "tickets", f"{tmp_dir}/plain", t)
+    assert full.count() > 0
+    assert rows(key_index.append_indexed(store, batch, "tickets")) == rows(full) and store.latest() == version
+    # A clean batch is appended, and its keys are known from then on.
+    faulty = full.select(F.col("row_key").cast("long").alias("ticket_number"))
+    clean = batch.join(faulty, "ticket_number", "left_anti").select(*batch.columns)
+    assert key_index.append_indexed(store, clean, "tickets").count() == 0
+    assert store.read("tickets", SCHEMAS["tickets"]).count() == stored.count() + clean.count()
+    assert key_index.append_indexed(store, clean.limit(5), "tickets").where("rule = 'primary_key'").count() > 0
+    # One key reads one bucket of keys and nothing else.
+    near = key_index.keys_near(store, "tickets", ["ticket_number"], clean.limit(1), ["ticket_number"])
+    plan = physical_plan(near)
+    assert "PartitionFilters: [isnotnull(bucket" in plan and "price" not in plan
+    assert 0 < near.count() < stored.count() / 8
