@@ -30,6 +30,8 @@ CATEGORIES = ("quality", "toxic")
 MAX_LABELLED = 20_000
 MAX_WORDS = 1 << 14
 FOLDS = 2
+# The bounded training set is spread over this many tasks, however large the corpus.
+TRAINING_TASKS = 8
 # Clean documents outside the training set score below a twentieth.
 THRESHOLD = 0.2
 
@@ -118,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGO
     rows = (texts.select("doc_id", F.col("text").cast("string").alias("text"))
             .mapInArrow(_tokens, "doc_id long, tokens array<string>").join(F.broadcast(picked), "doc_id")
             .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(folds)))
-            .checkpoint())
+            .repartition(TRAINING_TASKS, "doc_id").checkpoint())
     if rows.isEmpty():
         return None
     words = CountVectorizer(inputCol="tokens", outputCol="words", binary=True, vocabSize=max_words).fit(rows)
