@@ -120,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGO
     rows = (texts.select("doc_id", F.col("text").cast("string").alias("text"))
             .mapInArrow(_tokens, "doc_id long, tokens array<string>").join(F.broadcast(picked), "doc_id")
             .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(folds)))
-            .repartition(TRAINING_TASKS, "doc_id").checkpoint())
+            .repartition(TRAINING_TASKS).checkpoint())
     if rows.isEmpty():
         return None
     words = CountVectorizer(inputCol="tokens", outputCol="words", binary=True, vocabSize=max_words).fit(rows)
