@@ -3,10 +3,12 @@
 Emails, phone and card numbers, IP addresses, access tokens and people's names
 are found by their form.  Each gets one keyed surrogate of the same kind and
 format throughout the corpus: digits for digits, letters of the same script for
-letters, a first name of the same gender and script for a first name.  Of names,
-only a listed first name with a surname is found; others stay in the text.  No two
-entities share a surrogate, and none equals an entity of the corpus.  Everything
-is built from SQL functions.
+letters, a first name of the same gender and script for a first name.  A name is
+found by a common first name, or by what stands beside it: a title, a greeting, the
+close of a letter, "my name is".  Whoever is named once in a document is also found
+where it repeats the full name, the first name or the surname alone; these get the
+matching part of the surrogate.  No two entities share a surrogate, and none equals
+an entity of the corpus.  Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ FIRST_NAMES = {
 }
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"]
+# A capitalised word of a name: Lopez, O'Brien, McDonald, Lopez-Garcia.
+WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*"
 FORMS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": r"(?:\d{1,3}\.){3}\d{1,3}",
@@ -33,10 +37,27 @@ FORMS = {
     "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}",
     "phone": r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
              r"|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{5,8}",
-    "name": "(?:" + "|".join(n for names in FIRST_NAMES.values() for n in names) + r") \p{Lu}\p{Ll}+",
+    "name": "(?:" + "|".join(n for names in FIRST_NAMES.values() for n in names) + ") " + WORD,
 }
+# Words beside a name that tell it from other capitalised words.
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Mx", "Dr", "Prof", "Professor", "Herr", "Frau", "Monsieur", "Madame",
+          "Señor", "Señora", "Signor", "Signora", "господин", "госпожа"]
+GREETINGS = ["Dear", "Hello", "Hi", "Hey", "Уважаемый", "Уважаемая", "Здравствуйте,"]
+CLOSINGS = ["egards", "incerely", "aithfully", "ours truly", "heers", "est wishes", "уважением"]
+INTRODUCTIONS = ["y name is", "ame:", "igned by", "еня зовут"]
+# Whom letters greet without naming anybody.
+NOBODY = ["All", "Customer", "Customers", "Colleague", "Colleagues", "Editor", "Everybody", "Everyone", "Folks",
+          "Friend", "Friends", "Guest", "Guys", "Madam", "Members", "Reader", "Readers", "Santa", "Sir", "Sirs",
+          "Team", "There", "World"]
+_FULL = f"{WORD}(?: {WORD}){{0,2}}"
+BESIDE = (r"(?=\p{Lu})(?!(?:%s)(?!\p{L}))(?:" % "|".join(NOBODY + TITLES)
+          + rf"(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? ){_FULL}"
+          + rf"|(?<=(?<!\p{{L}})(?:{'|'.join(GREETINGS)}) ){_FULL}(?=\s*[,!:\n])"
+          + rf"|(?<=(?:{'|'.join(CLOSINGS)}),?\s{{1,4}}){_FULL}(?=\s*(?:\n|\z))"
+          + rf"|(?<=(?:{'|'.join(INTRODUCTIONS)}) ){_FULL})")
 EDGES = r"(?<![\p{L}\d])(?:%s)(?![\p{L}\d])"
-ANY = EDGES % "|".join(FORMS.values())
+NAMED = EDGES % f"{FORMS['name']}|{BESIDE}"
+ANY = "|".join([*FORMS.values(), BESIDE])
 # Phone numbers are the same when their last digits are, whatever comes before.
 PHONE_DIGITS = 10
 # After so many collisions a name or address gets another letter.
@@ -49,7 +70,33 @@ DRAWS = 24
 
 def _kind(mention: Column) -> Column:
     return F.coalesce(*[F.when(F.rlike(mention, F.lit(f"^(?:{form})$")), F.lit(kind))
-                        for kind, form in FORMS.items()])
+                        for kind, form in FORMS.items()], F.lit("name"))
+
+
+def _first(name: Column) -> Column:
+    return F.substring_index(name, " ", 1)
+
+
+def _last(name: Column) -> Column:
+    return F.substring_index(name, " ", -1)
+
+
+def _with_people(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``people``, the full names in ``text``, and ``pattern``, which
+    matches every mention, also those that repeat a name or a part of it."""
+    named = docs.withColumn("named", F.array_distinct(F.regexp_extract_all("text", F.lit(NAMED), F.lit(0))))
+    people = F.filter("named", lambda n: F.contains(n, F.lit(" ")))
+    again = F.array_distinct(F.concat("people", "named", F.transform("people", _last), F.transform("people", _first)))
+    return (named.withColumn("people", people).withColumn("pattern", F.when(
+        F.size("named") > 0, F.concat(F.lit(EDGES.split("%s")[0] + ANY + "|"), F.array_join(again, "|"),
+                                      F.lit(EDGES.split("%s")[1]))).otherwise(F.lit(EDGES % ANY))).drop("named"))
+
+
+def _person(mention: Column) -> Column:
+    """The first full name among ``people`` that a single name is a part of."""
+    def at(part) -> Column:
+        return F.get("people", (F.array_position(F.transform("people", part), mention) - 1).cast("int"))
+    return F.when(F.contains(mention, F.lit(" ")), mention).otherwise(F.coalesce(at(_last), at(_first), mention))
 
 
 def _entity(kind: Column, mention: Column) -> Column:
@@ -57,7 +104,7 @@ def _entity(kind: Column, mention: Column) -> Column:
     one case."""
     digits = F.regexp_replace(mention, r"\D", "")
     return (F.when(kind == "phone", F.substring(digits, -PHONE_DIGITS, PHONE_DIGITS))
-            .when(kind == "card", digits).when(kind == "name", mention).otherwise(F.lower(mention)))
+            .when(kind == "card", digits).otherwise(F.lower(mention)))
 
 
 def _like(text: Column, seed: Column) -> Column:
@@ -77,18 +124,29 @@ def _surrogate(key: str) -> Column:
     kind, entity = F.col("kind"), F.col("entity")
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, F.col("attempt")), 256)
     more = F.repeat(F.lit("a"), (F.col("attempt") / PATIENCE).cast("int"))
-    first, last = F.substring_index(entity, " ", 1), F.substring_index(entity, " ", -1)
-    name = F.coalesce(*[F.when(first.isin(names), F.get(F.array(*map(F.lit, names)), F.pmod(
-        F.xxhash64(seed), F.lit(len(names))).cast("int"))) for names in FIRST_NAMES.values()])
+    first = _first(entity)
+    others = F.expr("substring(entity, length(substring_index(entity, ' ', 1)) + 2)")
+    lists = {group: F.lit(" ".join(names)) for group, names in FIRST_NAMES.items()}
+    listed = first.isin([n for names in FIRST_NAMES.values() for n in names])
+    # First names outside the lists count as female if they end in a.
+    pool = F.array_remove(F.split(F.coalesce(
+        *[F.when(first.isin(names), lists[group]) for group, names in FIRST_NAMES.items()],
+        F.when(F.rlike(first, F.lit(r"\p{IsCyrillic}а$")), lists["cyrillic female"]),
+        F.when(F.rlike(first, F.lit(r"\p{IsCyrillic}")), lists["cyrillic male"]),
+        F.when(F.endswith(first, F.lit("a")), lists["latin female"]), lists["latin male"]), " "), first)
+    name = F.get(pool, F.pmod(F.xxhash64(seed), F.size(pool)).cast("int"))
     octets = F.array_join(F.transform(F.split(entity, r"\."), lambda c, i: (
         F.pmod(F.xxhash64(seed, i), F.lit(223)) + 1).cast("string")), ".")
     domain = F.substring_index(entity, ".", -1)
-    return (F.when(kind == "email", F.concat(_like(F.concat(more, F.expr(
-        "substring(entity, 1, length(entity) - length(substring_index(entity, '.', -1)))")), seed), domain))
-        .when(kind == "address", octets)
-        .when(kind == "token", F.substring(seed, F.lit(1), F.length(entity)))
-        .when(kind == "name", F.concat(name, F.lit(" "), _like(F.concat(last, more), seed)))
-        .otherwise(_like(entity, seed)))
+    single = (kind == "name") & (others == "")
+    drawn = _like(F.when(kind == "email", F.concat(more, F.expr(
+        "substring(entity, 1, length(entity) - length(substring_index(entity, '.', -1)))")))
+        .when(single, F.concat(entity, more)).when(kind == "name", F.concat(others, more)).otherwise(entity), seed)
+    return (F.when(kind == "email", F.concat(drawn, domain))
+            .when(kind == "address", octets)
+            .when(kind == "token", F.substring(seed, F.lit(1), F.length(entity)))
+            .when(single & listed & (F.col("attempt") < PATIENCE), name)
+            .when((kind == "name") & ~single, F.concat(name, F.lit(" "), drawn)).otherwise(drawn))
 
 
 def _traded(crowded: DataFrame, key: str) -> DataFrame:
@@ -127,8 +185,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return found.unionByName(_traded(lengths.join(full, ["kind", "digits"], "left_semi"), key))
 
 
-def _written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the mention's own format: its separators or its case."""
+def _written_like(mention: Column, kind: Column, entity: Column, surrogate: Column) -> Column:
+    """The surrogate in the mention's own format: its separators, its case, or the
+    part of the name that it gives."""
     kept = F.length(F.regexp_replace(mention, r"\D", "")) - F.length(surrogate)
     filled = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("out"), F.lit(0).alias("n")),
                          lambda a, c: F.when(F.rlike(c, F.lit(r"^\d$")), F.struct(
@@ -136,7 +195,10 @@ def _written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
                                  surrogate, a["n"] - kept + 1, F.lit(1)))).alias("out"),
                              (a["n"] + 1).alias("n"))).otherwise(F.struct(
                                  F.concat(a["out"], c).alias("out"), a["n"].alias("n"))))["out"]
-    return (F.when(kind.isin("phone", "card"), filled).when(kind == "name", surrogate)
+    return (F.when(kind.isin("phone", "card"), filled)
+            .when((kind == "name") & (mention == entity), surrogate)
+            .when((kind == "name") & (mention == _last(entity)), _last(surrogate))
+            .when(kind == "name", _first(surrogate))
             .when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate))
 
 
@@ -146,18 +208,21 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     and empty texts stay as they are; rows equal in id and text are treated alike.
     """
     checkpoint_dir(docs.sparkSession)
-    text = F.col("text").cast("string")
-    mentions = (docs.select(document_key().alias("key"), F.posexplode(
-        F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("place", "mention"))
-        .withColumn("kind", _kind(F.col("mention")))
-        .withColumn("entity", _entity(F.col("kind"), F.col("mention"))).checkpoint())
+    texts = _with_people(docs.select(document_key().alias("key"), F.col("text").cast("string").alias("text")))
+    found = F.transform(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), lambda m: F.struct(
+        m.alias("mention"), _person(m).alias("person")))
+    mentions = (texts.select("key", F.posexplode(found).alias("place", "m")).select("key", "place", "m.*")
+                .withColumn("kind", _kind(F.col("mention")))
+                .withColumn("entity", F.when(F.col("kind") == "name", F.col("person")).otherwise(
+                    _entity(F.col("kind"), F.col("mention")))).drop("person").checkpoint())
     surrogates = assign_surrogates(mentions.select("kind", "entity").distinct(), key)
     written = (mentions.join(surrogates, ["kind", "entity"])
                .select("key", F.struct("place", _written_like(
-                   F.col("mention"), F.col("kind"), F.col("surrogate")).alias("new")).alias("m"))
+                   F.col("mention"), F.col("kind"), F.col("entity"), F.col("surrogate")).alias("new")).alias("m"))
                .groupBy("key").agg(F.sort_array(F.collect_set("m")).alias("found")))
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key")).join(written, "key", "left")
-    between = F.split(F.col("row.text").cast("string"), ANY)
+    rows = _with_people(docs.select(F.struct("*").alias("row"), document_key().alias("key")).join(written, "key", "left")
+                        .withColumn("text", F.col("row.text").cast("string")))
+    between = F.split("text", F.col("pattern"))
     return rows.select("row", F.coalesce(F.size("found"), F.lit(0)).alias("n_entities"), F.when(
         F.col("found").isNull(), F.col("row.text")).otherwise(F.array_join(F.zip_with(
             between, F.col("found.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).alias("new_text"))

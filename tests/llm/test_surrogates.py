@@ -47,6 +47,30 @@ def test_national_phone_and_grouped_card_numbers(spark, documents):
     assert new[7] == rows[6][1]
 
 
+def test_names_are_found_by_what_stands_beside_them(spark, documents):
+    """Invented letters; the last ones name nobody."""
+    secret = {1: ["Quentin", "Abernathy"], 2: ["Okonkwo"], 3: ["Wilhelmina", "Vandersloot"], 4: ["Tariq", "Haddad"],
+              5: ["O'Leary", "Siobhan"], 6: ["Зубенко", "Тимофей"], 7: ["Lopez", "Maria"]}
+    rows = [(1, "Dear Quentin Abernathy,\nthe plan of Mr. Abernathy is fine. Quentin knows.\nThanks"),
+            (2, "Ask Dr. Okonkwo about it; Okonkwo is in."), (3, "See you.\nBest regards,\nWilhelmina Vandersloot\n"),
+            (4, "Hi, my name is Tariq Haddad and I fly. Haddad's bag is lost."),
+            (5, "Mrs Siobhan O'Leary left. O'Leary, Siobhan: paid."), (6, "Меня зовут Тимофей Зубенко. Зубенко летит."),
+            (7, "Maria Lopez called. Then Lopez flew, and Maria paid. Lopezia is a plant."),
+            (8, "Dear Customer, the Hudson River Bridge is open. Hello World! Kind regards,\nyour team"),
+            (9, "Abernathy is a village."), (10, "Dear Quentin Abernathy, " + "Abernathy flew on. " * 20000)]
+    found = {r.row.doc_id: r for r in surrogates.pseudonymise(documents(rows), "k").collect()}
+    for i, names in secret.items():
+        for name in names:
+            assert not re.search(rf"\b{name}\b", found[i].new_text), (i, found[i].new_text)
+    assert [found[i].new_text for i in (8, 9)] == [rows[7][1], rows[8][1]]
+    first, last, again, alone = re.match(r"Dear (\S+) (\S+),\nthe plan of Mr\. (\S+) is fine\. (\S+) knows",
+                                         found[1].new_text).groups()
+    assert last == again and first == alone
+    assert found[10].new_text == f"Dear {first} {last}, " + f"{last} flew on. " * 20000
+    assert found[7].n_entities == 3 and "Lopezia" in found[7].new_text
+    assert re.search(r"Mrs \S+ \w'\w+ left", found[5].new_text)
+
+
 def test_surrogates_stay_distinct_in_a_small_space(spark):
     # 26 one-letter addresses at one-letter hosts crowd the space of their format.
     checkpoint_dir(spark)
