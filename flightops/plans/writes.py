@@ -226,6 +226,16 @@ def flights_in_time_window(spark: SparkSession, path: str, t1: TimeLike = WINDOW
     return layout.flights_in_time_window(spark, layout_path, t1, t2)
 
 
+def flights_in_the_air(spark: SparkSession, path: str, t1: TimeLike = WINDOW_START,
+                       t2: TimeLike = WINDOW_END, layout_path: str | None = None) -> DataFrame:
+    """Flights under way at any time in [t1, t2), read through the layout by both
+    times; the layout is written first when no ``layout_path`` is given."""
+    if layout_path is None:
+        layout_path = work_dir(spark, "flights-by-both-times")
+        layout.cluster_flights_by_both_times(read_table(spark, path, "flights"), layout_path)
+    return layout.flights_in_the_air(spark, layout_path, t1, t2)
+
+
 def bucket_tickets_by_flight(spark: SparkSession, path: str, buckets: int = TICKET_BUCKETS,
                              table: str | None = None) -> DataFrame:
     location = work_dir(spark, "tickets-by-flight")
