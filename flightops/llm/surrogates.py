@@ -220,8 +220,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
                .select("key", F.struct("place", _written_like(
                    F.col("mention"), F.col("kind"), F.col("entity"), F.col("surrogate")).alias("new")).alias("m"))
                .groupBy("key").agg(F.sort_array(F.collect_set("m")).alias("found")))
+    # Texts without a mention are not searched again.
     rows = _with_people(docs.select(F.struct("*").alias("row"), document_key().alias("key")).join(written, "key", "left")
-                        .withColumn("text", F.col("row.text").cast("string")))
+                        .withColumn("text", F.when(F.col("found").isNotNull(), F.col("row.text").cast("string"))))
     between = F.split("text", F.col("pattern"))
     return rows.select("row", F.coalesce(F.size("found"), F.lit(0)).alias("n_entities"), F.when(
         F.col("found").isNull(), F.col("row.text")).otherwise(F.array_join(F.zip_with(
