@@ -62,10 +62,10 @@ ANY = "|".join([*FORMS.values(), BESIDE])
 PHONE_DIGITS = 10
 # After so many collisions a name or address gets another letter.
 PATIENCE = 8
-# Numbers of up to so many digits may all be in use.  If some still collide after so many
-# draws, all numbers of that length trade places instead.
+# Of the numbers of up to ``SHORT_DIGITS`` digits, many may be in use.  Where that is one in
+# ``CROWDED`` of a length or more, they trade places instead of being drawn.
 SHORT_DIGITS = 7
-DRAWS = 24
+CROWDED = 8
 
 
 def _kind(mention: Column) -> Column:
@@ -162,13 +162,18 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``(kind, entity, surrogate)`` for distinct ``entities(kind, entity)``.
 
     Entities that drew the same surrogate, or one that is an entity itself, draw
-    again, all but the smallest of them, until none is left.  Only where too few numbers
-    of some length are free do all entities of that length get each other's numbers; these
-    are still distinct, and nobody keeps their own.
+    again, all but the smallest of them, until none is left.  Only where many of the
+    numbers of some length are in use do these get each other's numbers; they are still
+    distinct, and nobody keeps their own.
     """
+    lengths = entities.withColumn("digits", F.length("entity"))
+    short = F.col("kind").isin("phone", "card") & (F.col("digits") <= SHORT_DIGITS)
+    # A row for each kind and short length at most.
+    crowded = F.broadcast(lengths.where(short).groupBy("kind", "digits").agg(F.count("*").alias("n"))
+                          .where(F.col("n") * CROWDED >= F.pow(F.lit(10), "digits")).drop("n"))
     taken = entities.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
-    drawn = entities.withColumn("attempt", F.lit(0))
-    numbers = F.col("kind").isin("phone", "card") & (F.length("entity") <= SHORT_DIGITS)
+    drawn = (lengths.join(crowded, ["kind", "digits"], "left_anti")
+             .select("kind", "entity", F.lit(0).alias("attempt")))
     while True:
         drawn = drawn.withColumn("surrogate", _surrogate(key))
         first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("first"))
@@ -176,13 +181,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
                  .withColumn("again", F.col("real").isNotNull() | (F.col("entity") != F.col("first")))
                  .select("kind", "entity", "surrogate", "again",
                          (F.col("attempt") + F.col("again").cast("int")).alias("attempt")).checkpoint())
-        stuck = numbers & F.col("again") & (F.col("attempt") >= DRAWS)
-        others = drawn.where(F.col("again") & ~stuck)
-        if others.isEmpty():
-            lengths = drawn.withColumn("digits", F.length("entity"))
-            full = F.broadcast(lengths.where(stuck).select("kind", "digits").distinct())
-            found = lengths.join(full, ["kind", "digits"], "left_anti").select("kind", "entity", "surrogate")
-            return found.unionByName(_traded(lengths.join(full, ["kind", "digits"], "left_semi"), key))
+        if drawn.where("again").isEmpty():
+            return drawn.select("kind", "entity", "surrogate").unionByName(
+                _traded(lengths.join(crowded, ["kind", "digits"], "left_semi"), key))
 
 
 def _written_like(mention: Column, kind: Column, entity: Column, surrogate: Column) -> Column:
