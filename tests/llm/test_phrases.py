@@ -21,8 +21,10 @@ def plain_kept(rows, size):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("size, block", [(35, 4 << 20), (35, 3000), (5, 800), (1, 500)])
-def test_matches_plain_search(spark, documents, size, block):
+@pytest.mark.parametrize("size, block, bits", [(35, 4 << 20, 64), (35, 3000, 64), (35, 3000, 3), (5, 800, 64),
+                                               (2, 4 << 20, 1), (1, 500, 64)])
+def test_matches_plain_search(spark, documents, size, block, bits):
+    """Few bits make anchors of different words collide; that removes nothing more."""
     pick = random.Random(size)
     shared = [prose(900 + i, 60) for i in range(6)]
     rows = []
@@ -34,7 +36,7 @@ def test_matches_plain_search(spark, documents, size, block):
         rows.append((i, pick.choice([" ", "\n", " \t"]).join(words)))
     rows += [(100, None), (101, ""), (102, " "), (103, "é ü " * 90), (7, rows[7][1]), (None, rows[3][1]),
              (104, "a b\x00c\x1fd " * 20)]
-    got = sorted((tuple(r) for r in phrases.remove_repeats(documents(rows), size, block).collect()), key=str)
+    got = sorted((tuple(r) for r in phrases.remove_repeats(documents(rows), size, block, bits).collect()), key=str)
     assert got == plain_kept(rows, size)
 
 
