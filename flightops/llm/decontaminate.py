@@ -8,7 +8,7 @@ the window's words are hit.
 
 from __future__ import annotations
 
-import hashlib
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,13 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
+from flightops.session import checkpoint_dir
 from flightops.sources.tables import table_path
 
 WINDOW = 13
 # Words of items that one automaton holds; larger benchmarks take several.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 200_000
+# Bytes of texts that a task holds while the automata take turns.
+RUN_BYTES = 16 << 20
 
 # ASCII letters and digits and all bytes beyond ASCII belong to words.
+ITEM_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
 
@@ -126,20 +130,34 @@ class ItemAutomaton:
 
 
 def automata(items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS,
-             id_col: str = "item_id", text_col: str = "text") -> Iterator[ItemAutomaton]:
-    """Automata over blocks of ``items``, each of about ``block_words`` words.
-    The driver holds one block at a time."""
-    block, size = [], 0
-    rows = items.select(F.col(id_col).cast("string"), F.col(text_col).cast("string"))
-    for name, text in rows.toLocalIterator():
-        words = normalised_words(text)
-        block.append((name, words))
-        size += len(words)
-        if size >= block_words:
-            yield ItemAutomaton(block, window)
-            block, size = [], 0
-    if size:
-        yield ItemAutomaton(block, window)
+             id_col: str = "item_id", text_col: str = "text") -> Iterator[bytes]:
+    """Pickled automata over blocks of ``items``, each of about ``block_words`` words.
+    Tasks build them; the caller gets one after the other."""
+    checkpoint_dir(items.sparkSession)
+    rows = items.select(F.col(id_col).cast("string").alias("name"), F.col(text_col).cast("string").alias("text"))
+    total = rows.agg(F.sum(F.regexp_count("text", F.lit(ITEM_WORD)))).first()[0] or 0
+    blocks = total // block_words + 1
+
+    def build(key, table):
+        block = sorted(zip(table["name"].to_pylist(), table["text"].to_pylist()), key=str)
+        automaton = ItemAutomaton([(name, normalised_words(text)) for name, text in block], window)
+        return pa.table({"automaton": pa.array([pickle.dumps(automaton)], pa.binary())})
+
+    built = (rows.withColumn("block", F.pmod(F.xxhash64("name", "text"), F.lit(blocks)))
+             .groupBy("block").applyInArrow(build, "automaton binary").checkpoint())
+    return (bytes(row.automaton) for row in built.toLocalIterator())
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches joined to tables of about ``RUN_BYTES``."""
+    run: list[pa.RecordBatch] = []
+    for batch in batches:
+        run.append(batch)
+        if sum(b.nbytes for b in run) >= RUN_BYTES:
+            yield from pa.Table.from_batches(run).combine_chunks().to_batches()
+            run = []
+    if run:
+        yield from pa.Table.from_batches(run).combine_chunks().to_batches()
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -160,34 +178,40 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     An item window is ``window`` consecutive words, or all words of a shorter
     item; items without words match nothing.  A null text has no words.  Items
     that share an id count once, and a null item id hits words but is not named.
-    Every block of items is one pass over the rows, without a shuffle.
+    The rows are read once, without a shuffle; a task holds one automaton at a time.
     """
     spark = docs.sparkSession
-    found = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"),
-                        F.lit(0).cast("long").alias("n_words"),
-                        F.expr("cast(array() as array<struct<start:long,end:long>>)").alias("spans"),
-                        F.expr("cast(array() as array<string>)").alias("items"))
-    for automaton in [*automata(items, window, block_words)] or [ItemAutomaton([], window)]:
-        shared = spark.sparkContext.broadcast(automaton)
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                counts, spans, names = [], [], []
-                for text, old, known in zip(batch["text"], batch["spans"], batch["items"]):
+    blocks = [spark.sparkContext.broadcast(a) for a in automata(items, window, block_words)] or [
+        spark.sparkContext.broadcast(pickle.dumps(ItemAutomaton([], window)))]
+    given = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    result = given.select("row", F.lit(0).cast("long").alias("n_words"),
+                          F.expr("cast(array() as array<struct<start:long,end:long>>)").alias("spans"),
+                          F.expr("cast(array() as array<string>)").alias("items")).schema
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = pickle.loads(blocks[0].value)
+        for run in batches if len(blocks) == 1 else _runs(batches):
+            counts = [0] * run.num_rows
+            spans: list[list[tuple[int, int]]] = [[] for _ in counts]
+            names: list[set[str | None]] = [set() for _ in counts]
+            for block in blocks:
+                if len(blocks) > 1:
+                    automaton = None
+                    automaton = pickle.loads(block.value)
+                for i, text in enumerate(run["text"]):
                     words = normalised_words(text.as_py())
-                    hit, items = shared.value.scan(words)
-                    counts.append(len(words))
-                    if len(old):
-                        hit = _merged(hit + [(s["start"], s["end"]) for s in old.as_py()])
-                    spans.append([{"start": s, "end": e} for s, e in hit])
-                    names.append(sorted(items - {None} | set(known.as_py())))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["row"], batch["text"], pa.array(counts, pa.int64()),
-                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                     pa.array(names, pa.list_(pa.string()))], names=batch.schema.names)
-
-        found = found.mapInArrow(scan, found.schema)
-    return found.drop("text")
+                    hit, found = automaton.scan(words)
+                    counts[i] = len(words)
+                    spans[i] = _merged(spans[i] + hit) if spans[i] else hit
+                    names[i] |= found
+            yield pa.RecordBatch.from_arrays(
+                [run["row"], pa.array(counts, pa.int64()),
+                 pa.array([[{"start": s, "end": e} for s, e in hit] for hit in spans],
+                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                 pa.array([sorted(found - {None}) for found in names], pa.list_(pa.string()))],
+                names=result.names)
+
+    return given.mapInArrow(scan, result)
 
 
 def hit_words() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 
 import pytest
@@ -56,6 +57,17 @@ def test_report_and_removal(spark, documents):
     assert d.drop_contaminated(documents([]), items).count() == 0
 
 
+def test_large_benchmarks_are_split_into_bounded_automata(spark, documents):
+    items = spark.createDataFrame([(i, " ".join(f"i{i}w{j}" for j in range(20))) for i in range(300)],
+                                  "item_id long, text string")
+    built = [pickle.loads(a) for a in d.automata(items, block_words=600)]
+    assert len(built) > 5 and sum(len(a.ids) for a in built) == 6000
+    assert max(len(a.ids) for a in built) < 2000
+    rows = [(i, f"so i{i}w3 " + " ".join(f"i{i}w{j}" for j in range(4, 18))) for i in range(0, 300, 7)]
+    found = d.find_items(documents(rows), items, block_words=600).collect()
+    assert {r.row.doc_id: r["items"] for r in found} == {i: [str(i)] for i, _ in rows}
+
+
 def test_report_of_a_table(spark, documents, tmp_dir):
     passage = " ".join(f"q{i}" for i in range(20))
     documents([(7, "so " + passage), (8, None)]).write.parquet(f"{tmp_dir}/documents.parquet")
