@@ -3,8 +3,8 @@
 The model is a trie of the bytes seen after every context of up to ``ORDER``
 bytes.  A byte is predicted in the longest context known; if it never followed
 there, the model escapes to the next shorter context, where all bytes of the
-longer one are excluded.  The escape weight of a context is the number of
-different bytes it still offers.
+longer one are excluded.  Every byte that a context still offers gives half an
+occurrence to the escape.
 
 The trie grows with the corpus and is never in one place.  Documents are dealt
 into blocks; each block asks for the byte strings and words it holds, and the
@@ -23,7 +23,7 @@ from flightops.llm.words import LOWER, hash_words, mix, pieces, split_words
 from flightops.session import checkpoint_dir
 from flightops.sources.tables import table_path
 
-ORDER = 4
+ORDER = 5
 BLOCK_BYTES = 8 << 20
 # Two byte values that UTF-8 never uses: before a text begins, and its end.
 BEFORE, END = 0xFE, 0xFF
@@ -105,8 +105,8 @@ def log_probabilities(codes: np.ndarray, counts: np.ndarray, pairs: np.ndarray,
         total = np.where(seen, totals[place] if len(totals) else 0, 0) - gone_total
         left = np.where(seen, kinds[place] if len(kinds) else 0, 0) - gone_kinds
         offers = seen & (left > 0)
-        weight = np.where(hit, n[at] if len(n) else 0, left)
-        result[open_[offers]] += np.log(weight[offers] / (total + left)[offers])
+        weight = np.where(hit, 2 * n[at] - 1 if len(n) else 0, left)
+        result[open_[offers]] += np.log(weight[offers] / (2 * total[offers]))
         if k:
             # What these contexts will exclude one level down.
             below, _ = _find(shorter[0], strings & np.uint64((1 << 8 * k) - 1))

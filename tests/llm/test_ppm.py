@@ -27,9 +27,9 @@ def plain_scores(rows, order):
         for size in range(order, -1, -1):
             seen = {b: n for b, n in follow[context[order - size:]].items() if b not in excluded}
             if seen:
-                whole = sum(seen.values()) + len(seen)
+                whole = 2 * sum(seen.values())
                 if byte in seen:
-                    return p * seen[byte] / whole
+                    return p * (2 * seen[byte] - 1) / whole
                 p *= len(seen) / whole
                 excluded |= seen.keys()
         return p / (256 - len(excluded))
