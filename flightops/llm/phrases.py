@@ -80,10 +80,15 @@ def windows(texts: pa.ChunkedArray, size: int, bits: int = 64) -> Iterator[Windo
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct rows of ``keys`` in order, which of them each row is, and their counts."""
-    order = np.lexsort(keys.T[::-1])
+    order = np.argsort(keys[:, 0])
     ordered = keys[order]
     new = np.ones(len(keys), bool)
-    new[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
+    new[1:] = ordered[1:, 0] != ordered[:-1, 0]
+    if (ordered[1:][~new[1:]] != ordered[:-1][~new[1:]]).any():
+        # Rare: the first column alone does not tell all rows apart.
+        order = np.lexsort(keys.T[::-1])
+        ordered = keys[order]
+        new[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
     places = np.empty(len(keys), np.int64)
     places[order] = np.cumsum(new) - 1
     return ordered[new], places, np.bincount(places, minlength=int(new.sum()))

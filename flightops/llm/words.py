@@ -106,7 +106,7 @@ def hash_windows(hashes: np.ndarray, size: int, multiplier: int = _WINDOW_MULTIP
     n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    out = np.zeros(n, dtype=np.uint64)
-    for i, weight in enumerate(powers(multiplier, size)):
-        out += hashes[i:i + n] * weight
-    return mix(out)
+    # Differences of running sums, shifted back to the first power (the multiplier is odd).
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers(multiplier, len(hashes)), out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * powers(pow(multiplier, -1, 1 << 64), n))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from flightops.llm import phrases
@@ -40,5 +41,12 @@ def test_matches_plain_search(spark, documents, size, block, bits):
     assert got == plain_kept(rows, size)
 
 
+def test_distinct_keys_differ_in_any_column():
+    keys = np.array([[1, 2], [1, 1], [0, 5], [1, 2], [1, 1], [1, 2]], np.uint64)
+    rows, places, counts = phrases.distinct(keys)
+    assert rows.tolist() == [[0, 5], [1, 1], [1, 2]] and counts.tolist() == [1, 2, 3]
+    assert (rows[places] == keys).all()
+
+
 def test_no_documents(spark, documents):
     assert phrases.remove_repeats(documents([])).count() == 0
