@@ -61,7 +61,9 @@ def link_people(new: DataFrame, known: DataFrame, key: str = "customer_id") -> D
                .agg(F.min("id").alias("known_id"), F.max("id").alias("other_id"), F.min("phone").alias("known_phone"))
                .where(~alone | (F.col("known_id") == F.col("other_id"))))
     fits = ~alone | F.coalesce(F.col("phone") == F.col("known_phone"), F.lit(True))
-    best = (_proofs(new, key).join(persons, ["exact", "name", "kind", "value"]).where(fits)
+    # Every person has dozens of keys, which Spark's estimate from the size of the table does
+    # not count: without the hint it would gather them all in one place to broadcast them.
+    best = (_proofs(new, key).join(persons.hint("merge"), ["exact", "name", "kind", "value"]).where(fits)
             .groupBy(F.col("id").alias("new_id"))
             .agg(F.min(F.struct((~F.col("exact")).alias("near"), "kind", "known_id")).alias("best")))
     return (new.select(F.col(key).alias("new_id")).join(best, "new_id", "left")

@@ -31,3 +31,9 @@ def test_changed_and_misspelt_details(spark):
     assert links(spark, new[:2], known * 2) == {10: 1, 11: 1}
     assert links(spark, new[:2], []) == {10: None, 11: None}
     assert links(spark, [], known) == {}
+
+
+def test_keys_of_known_people_are_not_broadcast(spark):
+    known = people(spark, [(1, "Ana", "Belmonte", "ana.b@one.example", 34, 600)])
+    plan = link_people(known, known)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [exact" in plan and "BroadcastHashJoin [exact" not in plan
