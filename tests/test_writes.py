@@ -98,6 +98,30 @@ def test_quarantine_counts_reconcile(spark, small_path):
         assert r.kept_rows + r.quarantined_rows == r.distinct_rows
 
 
+def tickets_of_one_booking(spark, booking):
+    tickets = [(n, 1, D("1.0000"), "A", "B", dt.date(1990, 1, 1), booking) for n in range(400)]
+    flight = (1, "N1", "AAA", dt.datetime(2024, 1, 1), None, None, "BBB", dt.datetime(2024, 1, 2), None, None)
+    return {"tickets": frame(spark, "tickets", tickets), "flights": frame(spark, "flights", [flight]),
+            "bookings": frame(spark, "bookings", [(10, 1)])}
+
+
+@pytest.mark.parametrize("booking, violations", [(None, 0), (10, 0), (11, 400)])
+def test_rows_with_one_reference_are_spread_over_tasks(spark, booking, violations):
+    tables = tickets_of_one_booking(spark, booking)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = (integrity.annotate("tickets", tables["tickets"], tables).groupBy(F.spark_partition_id())
+                .agg(F.count("*").alias("rows"), F.sum(F.size("violations")).alias("violations")).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r.rows for r in rows) == 400 and max(r.rows for r in rows) < 200
+    assert sum(r.violations for r in rows) == violations
+
+
 def test_load_publishes_nothing_on_violation(spark, small_path, tmp_dir):
     violations = writes.load_airline_tables(spark, small_path, database="airline_test_reject",
                                             location=f"{tmp_dir}/db")
