@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from flightops.functions.keys import code_key
 from flightops.functions.timecalc import TimeLike
-from flightops.operators.integrity import annotate, violations_of
+from flightops.operators.integrity import table_violations
 from flightops.schema import RULES, SCHEMAS
 from flightops.session import checkpoint_dir
 from flightops.sources.publish import apply_defaults
@@ -73,7 +73,7 @@ def append_indexed(store: TableStore, batch: DataFrame, table: str, as_of: TimeL
         found = keys_near(store, ref.parent, [ref.parent_column], batch, [ref.column], ref.text)
         parents[ref.parent] = parents[ref.parent].unionByName(found) if ref.parent in parents else found
     stored = keys_near(store, table, rules.key, batch, rules.key, rules.text_key)
-    violations = violations_of(table, annotate(table, batch, parents, existing_keys=stored)).checkpoint()
+    violations = table_violations(table, batch, parents, existing_keys=stored).checkpoint()
     if violations.isEmpty():
         folders = store.folders(version)
         name = _index(table, rules.key)[0]

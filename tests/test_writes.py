@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flightops.functions.crypto import read_key
 from flightops.operators import employees, encryption, identity, integrity
 from flightops.plans import writes
-from flightops.schema import DETAIL_SCHEMAS, SCHEMAS
+from flightops.schema import DETAIL_SCHEMAS, RULES, SCHEMAS
 from flightops.sources import layout, publish
 from flightops.sources.tables import read_tables
 from flightops.streaming import roster as roster_stream
@@ -122,6 +122,18 @@ def test_rows_with_one_reference_are_spread_over_tasks(spark, booking, violation
     assert sum(r.violations for r in rows) == violations
 
 
+def test_violations_are_joined_by_keys_alone(spark):
+    found = integrity.integrity_violations(tickets_of_one_booking(spark, None), {"tickets": RULES["tickets"]})
+    below, joined = [found._jdf.queryExecution().optimizedPlan()], set()
+    while below:
+        node = below.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join":
+            joined |= {c.output().apply(i).name() for c in children for i in range(c.output().size())}
+        below += children
+    assert joined == {"ticket_number", "flight_number", "reservation_id", "fk__k", "fk__known"}
+
+
 def test_load_publishes_nothing_on_violation(spark, small_path, tmp_dir):
     violations = writes.load_airline_tables(spark, small_path, database="airline_test_reject",
                                             location=f"{tmp_dir}/db")
