@@ -139,6 +139,8 @@ def test_load_publishes_nothing_on_violation(spark, small_path, tmp_dir):
                                             location=f"{tmp_dir}/db")
     assert violations.count() > 0
     assert not os.path.exists(f"{tmp_dir}/db")
+    # The report is kept: reading it checks no table again.
+    assert "parquet" not in plan_text(violations).lower()
 
 
 def test_load_publishes_clean_tables(spark, tmp_dir):
