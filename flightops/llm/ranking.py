@@ -18,17 +18,17 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from flightops.llm.words import IS_WORD, hash_words, mix, pieces, split_words
 from flightops.session import checkpoint_dir
 from flightops.sources.tables import table_path
 
-# Labelled documents used for training at most, and rivals each of them meets.
-MAX_LABELLED = 20_000
+# Rivals that every labelled document meets, and comparisons that one task learns from.
 RIVALS = 8
-# The bounded training set is spread over this many tasks, however large the corpus.
-TRAINING_TASKS = 4
+TASK_PAIRS = 50_000
+# Percentiles are right to one document in this many.
+RANK_ACCURACY = 100_000
 # Documents that score less than this are taken as bad.
 CUT = 0.3
 # One document in this many is kept out of training.
@@ -46,7 +46,7 @@ _KINDS = {
 }
 MEASURES = (*_KINDS, "non_ascii", "log_words", "word_length", "one_byte_words", "new_words",
             "repeated_neighbours", "symbol_words")
-_MEASURED = [StructField("good", BooleanType()), StructField("x", ArrayType(DoubleType()))]
+_MEASURED = StructField("x", ArrayType(DoubleType()))
 
 
 def _flags(characters: str) -> np.ndarray:
@@ -113,61 +113,69 @@ class Ranking(NamedTuple):
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, good, text)`` with the measures ``x`` in place of the text."""
+    """``docs(doc_id, text)`` with the measures ``x`` in place of the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             measures = pa.array(list(text_measures(batch["text"])), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["good"], measures],
-                                             names=["doc_id", "good", "x"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], measures], names=["doc_id", "x"])
 
-    return docs.mapInArrow(run, StructType([docs.schema["doc_id"], *_MEASURED]))
+    return docs.mapInArrow(run, StructType([docs.schema["doc_id"], _MEASURED]))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """``rows(doc_id, good, x)`` with their ``place``, from 0, among the ``size`` rows of the
+    same kind, in the order of a hash.  Ranges of the hash are numbered apart, each after
+    the rows of the ranges before it, so no task sees all rows of a kind."""
+    hashed = rows.withColumn("hash", F.xxhash64("doc_id")).withColumn("part", F.shiftright("hash", 52))
+    kind = Window.partitionBy("good")
+    starts = (hashed.groupBy("good", "part").agg(F.count("*").alias("n"))
+              .select("good", "part", F.sum("n").over(kind).alias("size"),
+                      (F.sum("n").over(kind.orderBy("part")) - F.col("n")).alias("start")))
+    order = Window.partitionBy("good", "part").orderBy("hash", "doc_id")
+    # At most 4,096 ranges of each kind are broadcast.
+    return (hashed.withColumn("within", F.row_number().over(order) - 1).join(F.broadcast(starts), ["good", "part"])
+            .select("good", "x", (F.col("start") + F.col("within")).alias("place"), "size"))
 
 
 def preference_pairs(rows: DataFrame, rivals: int = RIVALS) -> DataFrame:
     """``(label, difference)``: every row of ``rows(doc_id, good, x)`` against up to
-    ``rivals`` of the other kind, dealt in turn; ``label`` is 1 if the row is preferred.
-    ``rows`` is a bounded training sample, so numbering it in two groups is cheap."""
-    order = Window.partitionBy("good").orderBy(F.xxhash64("doc_id"), "doc_id")
-    numbered = rows.select("good", "x", (F.row_number().over(order) - 1).alias("place"),
-                           F.count("*").over(Window.partitionBy("good")).alias("size"))
+    ``rivals`` of the other kind, dealt in turn; ``label`` is 1 if the row is preferred."""
+    numbered = _placed(rows)
     others = numbered.select((~F.col("good")).alias("good"), F.col("x").alias("y"),
                              F.col("place").alias("rival"), F.col("size").alias("n_rivals"))
-    sizes = others.select("good", "n_rivals").distinct()
-    turns = F.sequence(F.lit(0), F.least(F.lit(rivals), "n_rivals") - 1)
+    sizes = F.broadcast(others.select("good", "n_rivals").distinct())
+    turns = F.sequence(F.lit(0).cast("long"), F.least(F.lit(rivals).cast("long"), "n_rivals") - 1)
     return (numbered.join(sizes, "good").withColumn("turn", F.explode(turns))
-            .withColumn("rival", ((F.col("place") * rivals + F.col("turn")) % F.col("n_rivals")).cast("int"))
+            .withColumn("rival", (F.col("place") * rivals + F.col("turn")) % F.col("n_rivals"))
             .join(others.drop("n_rivals"), ["good", "rival"])
             .select(F.col("good").cast("double").alias("label"),
                     array_to_vector(F.zip_with("x", "y", lambda a, b: a - b)).alias("difference")))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
-          rivals: int = RIVALS) -> Ranking:
-    """Learn to rank from ``labels(doc_id, quality)``, where 1 is good and 0 bad.
+def train(docs: DataFrame, labels: DataFrame, rivals: int = RIVALS) -> Ranking:
+    """Learn to rank from all ``labels(doc_id, quality)``, where 1 is good and 0 bad.
 
-    At most ``max_labelled`` labelled documents are used, picked by a hash of their id.
     Labels with a null are left out; of conflicting ones, or of several texts with one
     id, the smallest counts.  Unless there are good and bad ones, all texts score ``CUT``.
     """
     checkpoint_dir(docs.sparkSession)
-    picked = (labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
-              .agg((F.min("quality") >= 1).alias("good"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    # At most ``max_labelled`` short rows are broadcast, and as many are trained on.
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(picked), "doc_id")
-    rows = (_measured(texts.select("doc_id", "good", "text")).groupBy("doc_id")
-            .agg(F.min(F.struct("good", "x")).alias("row")).select("doc_id", "row.*")
-            .coalesce(TRAINING_TASKS).checkpoint())
-    share = rows.agg(F.avg((~F.col("good")).cast("int"))).first()[0]
+    kinds = (labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
+             .agg((F.min("quality") >= 1).alias("good")))
+    # Measured before the join, so that it moves a few numbers for each text and not the text.
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    rows = (_measured(texts).join(kinds, "doc_id").groupBy("doc_id")
+            .agg(F.min(F.struct("good", "x")).alias("row")).select("doc_id", "row.*").checkpoint())
+    n, share = rows.agg(F.count("*"), F.avg((~F.col("good")).cast("int"))).first()
     if share in (None, 0, 1):
         return Ranking([0.0] * len(MEASURES), 0.0)
-    pairs = preference_pairs(rows, rivals).coalesce(TRAINING_TASKS).checkpoint()
+    # Every step of the fit visits all tasks, so small ones would cost more than they save.
+    pairs = preference_pairs(rows, rivals).coalesce(math.ceil(n * rivals / TASK_PAIRS)).checkpoint()
     model = LogisticRegression(featuresCol="difference", fitIntercept=False, regParam=1e-3, maxIter=50).fit(pairs)
     weights = model.coefficients.toArray().tolist()
     strength = F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights)), lambda a, b: a * b),
                            F.lit(0.0), lambda a, b: a + b)
     around = [max(share - MARGIN, 0.0), min(share + MARGIN, 1.0)]
-    below, above = rows.agg(F.percentile(strength, F.array(*map(F.lit, around)))).first()[0]
+    below, above = rows.agg(F.percentile_approx(strength, around, RANK_ACCURACY)).first()[0]
     return Ranking(weights, (below + above) / 2)
 
 

@@ -79,6 +79,17 @@ def test_pairs_meet_each_rival_in_turn(spark):
     assert preference_pairs(rows, 99).count() == 2 * 3 * 5
 
 
+def test_learns_from_every_label(spark):
+    # The few bad documents, invented like the good ones, come last in the order of training.
+    ids = spark.range(20_400).withColumnRenamed("id", "doc_id")
+    last = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(200).collect()]
+    bad = F.col("doc_id").isin(last)
+    docs = ids.withColumn("text", F.when(bad, "BUY !! NOW !!").otherwise("some plain words"))
+    ranking = train(docs, ids.withColumn("quality", F.when(bad, 0).otherwise(1)))
+    low, high = ranking.scores(pa.array(["BUY !! NOW !!", "some plain words"]))
+    assert low < CUT <= high
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)], [(1, 0)], [(7, 0), (None, 1)]])
 def test_without_both_kinds_all_score_the_cut(spark, documents, labels):
     docs = documents([(1, "some text"), (2, "more text"), (None, "x")]).withColumn("score", F.lit("clash"))
